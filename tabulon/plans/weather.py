@@ -297,12 +297,12 @@ pairs AS (SELECT l.station_id, l.country, radians(l.latitude) AS p1, radians(l.l
           FROM located l JOIN located c ON l.country = c.country AND c.city_name = c.capital)"""
 
 DISTANCE_TO_CAPITAL_SQL = _CAPITAL_PAIRS_SQL + """
-SELECT station_id, country, min(2 * 6378.1 * asin(sqrt(least(1.0, greatest(0.0,
+SELECT station_id, country, min(2 * 6378.1 * asin(sqrt(least(1.0::DOUBLE, greatest(0.0::DOUBLE,
   pow(sin((p2 - p1) / 2), 2) + cos(p1) * cos(p2) * pow(sin((l2 - l1) / 2), 2))))) ) AS distance_km
 FROM pairs GROUP BY 1, 2"""
 
 DISTANCE_TO_CAPITAL_COSINE_SQL = _CAPITAL_PAIRS_SQL + """
-SELECT station_id, country, min(6378.1 * acos(least(1.0, greatest(-1.0,
+SELECT station_id, country, min(6378.1 * acos(least(1.0::DOUBLE, greatest(-1.0::DOUBLE,
   sin(p1) * sin(p2) + cos(p1) * cos(p2) * cos(l2 - l1))))) AS distance_km
 FROM pairs GROUP BY 1, 2"""
 
