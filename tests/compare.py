@@ -26,7 +26,7 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (np.floating, float, decimal.Decimal)):
         return float(v)
@@ -41,7 +41,7 @@ def _norm(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
