@@ -2,7 +2,6 @@
 
 import os
 
-
 from tabulon.plans.sales import daily_sales
 from tabulon.session import fresh_dir
 from tabulon.streaming.daily_sales import (SALES_SCHEMA, read_daily_sales, read_leaderboard, start_daily_sales,
