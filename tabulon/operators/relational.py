@@ -180,9 +180,8 @@ def assert_unique(df: DataFrame, keys: Sequence[str], what: str = "lookup") -> N
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row result (a global aggregate) to every row of ``df``.
 
-    Planned as a broadcast hash join on a constant key; the broadcast side holds exactly one row.
+    Each column becomes a scalar subquery: the one-row plan runs once and its values enter ``df``'s plan as
+    constants, so no join (and no shuffle of ``df``) is needed. Subqueries over the same plan are merged by
+    the optimizer into one. ``one_row`` must yield exactly one row.
     """
-    key = "_scalar_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
-            .drop(key))
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
