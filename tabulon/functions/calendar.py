@@ -22,11 +22,15 @@ def days_in_month(date: Column) -> Column:
     return F.dayofmonth(F.last_day(date))
 
 
-def year_range(col: Column, first_year: int, last_year: int) -> Column:
-    """``first_year <= year(col) <= last_year`` written as a range, so Parquet can skip row groups."""
-    lo = dt.date(first_year, 1, 1)
-    hi = dt.date(last_year + 1, 1, 1)
-    return (col >= F.lit(lo)) & (col < F.lit(hi))
+def year_range(col: Column, first_year: int, last_year: int, col_type: str = "date") -> Column:
+    """``first_year <= year(col) <= last_year`` written as a range, so Parquet can skip row groups.
+
+    The bounds are literals of ``col_type`` (the column's type: 'date', 'timestamp_ntz' or 'timestamp'),
+    so the comparison needs no cast of the column and reaches the scan as a pushed filter.
+    """
+    lo = F.lit(dt.date(first_year, 1, 1)).cast(col_type)
+    hi = F.lit(dt.date(last_year + 1, 1, 1)).cast(col_type)
+    return (col >= lo) & (col < hi)
 
 
 def utc_from_epoch_millis(millis: Column) -> Column:

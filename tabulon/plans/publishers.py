@@ -22,7 +22,8 @@ def publisher_year_sales(lineitem: DataFrame, part: DataFrame, supplier: DataFra
                          region: DataFrame, region_name: str, first_year: int, last_year: int,
                          platform_prefix: str) -> DataFrame:
     """Per (publisher, year): regional, global and platform sales as exact decimals."""
-    lines = (lineitem.filter(year_range(F.col("l_shipdate"), first_year, last_year))
+    ship_type = lineitem.schema["l_shipdate"].dataType.simpleString()
+    lines = (lineitem.filter(year_range(F.col("l_shipdate"), first_year, last_year, ship_type))
              .select("l_partkey", "l_suppkey", F.year("l_shipdate").alias("year"),
                      F.coalesce(F.col("l_extendedprice"), F.lit(0.0)).cast("decimal(18,2)").alias("sales")))
     parts = part.select(F.col("p_partkey").alias("l_partkey"), F.col("p_brand").alias("publisher"),
