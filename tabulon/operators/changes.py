@@ -48,8 +48,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     if is_bounded(source, max_broadcast_rows):
         small = F.broadcast(s)
         updated = target.join(small, cond, "left").select(*[merged(c) for c in out_cols])
-        matched = (target.select(*keys).join(F.broadcast(s.select(*[f"_s_{k}" for k in keys])), cond, "inner")
-                   .select(*[F.col(f"_s_{k}") for k in keys]))
+        matched = (target.select(*keys).join(F.broadcast(s.select(*[f"_s_{k}" for k in keys])), cond, "left_semi")
+                   .select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct())
         inserted = (s.join(F.broadcast(matched), [f"_s_{k}" for k in keys], "left_anti")
                     .select(*[F.col(f"_s_{c}").alias(c) if c in src_cols else F.lit(None).cast(
                         target.schema[c].dataType).alias(c) for c in out_cols]))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.geo import EARTH_RADIUS_KM, haversine_km
-from tabulon.operators.relational import attach_scalar, join_dimension, top_k
+from tabulon.operators.relational import attach_scalar, top_k
 from tabulon.sources.tables import table
 
 LAT, LON = "latitude_wgs84", "longitude_wgs84"
@@ -54,13 +54,15 @@ def nearest_to_centroid(buildings: DataFrame, by: str = "municipality",
     """Per group: the building nearest to the mean position of the group's located buildings.
 
     Ties go to the smaller building_id; distance in km (radius 6378.1) half-up to 3 decimals. The centroid
-    table has one row per group and is broadcast when its size is proven small.
+    table has one row per group; adaptive execution broadcasts it once its measured size is small.
     """
     cols = [by, *[c for c in payload if c != by], LAT, LON]
     b = (distinct_buildings(buildings, cols)
          .filter(F.col(by).isNotNull() & F.col(LAT).isNotNull() & F.col(LON).isNotNull()))
     centroids = b.groupBy(by).agg(F.avg(LAT).alias("_clat"), F.avg(LON).alias("_clon"))
-    scored = (join_dimension(b, centroids, by, "inner")
+    # The centroids are an aggregate of the whole table, so sizing them up front would run that aggregate
+    # twice. The join is left to adaptive execution, which broadcasts them from their measured size.
+    scored = (b.join(centroids, by, "inner")
               .withColumn("_d", haversine_km(F.col(LAT), F.col(LON), F.col("_clat"), F.col("_clon"),
                                              EARTH_RADIUS_KM)))
     fields = ["building_id", *[c for c in payload if c != by], "_d"]

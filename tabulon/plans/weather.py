@@ -24,8 +24,8 @@ def station_countries(stations: DataFrame, countries: DataFrame) -> DataFrame:
     """Stations with their country's name and capital (NULL when the iso3 names no country)."""
     ct = countries.select("iso3", "country", "capital")
     assert_unique(ct, ["iso3"], "countries")
-    return (stations.select("station_id", "city_name", "latitude", "longitude", "iso3")
-            .join(F.broadcast(ct), "iso3", "left"))
+    return join_dimension(stations.select("station_id", "city_name", "latitude", "longitude", "iso3"), ct, "iso3",
+                          "left")
 
 
 def capital_stations(stations: DataFrame, countries: DataFrame) -> DataFrame:
@@ -58,9 +58,9 @@ def weekday_profile(obs: DataFrame, stations: DataFrame, countries: DataFrame, c
                     year: int) -> DataFrame:
     """Means (half-up, 2 decimals) of rain and temperatures by weekday, Monday = 0, for one country and year."""
     iso = countries.filter(F.col("country") == country).select("iso3")
-    ids = stations.join(F.broadcast(iso), "iso3", "left_semi").select("station_id")
-    rows = (obs.filter((F.col("date") >= F.lit(dt.date(year, 1, 1))) & (F.col("date") < F.lit(dt.date(year + 1, 1, 1))))
-            .join(F.broadcast(ids), "station_id", "left_semi"))
+    ids = join_dimension(stations, iso, "iso3", "left_semi").select("station_id")
+    in_year = obs.filter((F.col("date") >= F.lit(dt.date(year, 1, 1))) & (F.col("date") < F.lit(dt.date(year + 1, 1, 1))))
+    rows = join_dimension(in_year, ids, "station_id", "left_semi")
     return (rows.groupBy(weekday_monday0(F.col("date")).alias("weekday"))
             .agg(F.round(F.avg("precipitation_mm"), 2).alias("precipitation_avg"),
                  F.round(F.avg("min_temp_c"), 2).alias("min_temp_avg"),
@@ -113,8 +113,8 @@ def dry_month_flags(obs: DataFrame, stations: DataFrame, countries: DataFrame, y
     exceeds 0. A NULL reading still counts as an observed day.
     """
     caps = capital_stations(stations, countries).select("station_id", "country")
-    rows = (obs.filter((F.col("date") >= F.lit(dt.date(year, 1, 1))) & (F.col("date") < F.lit(dt.date(year + 1, 1, 1))))
-            .join(F.broadcast(caps), "station_id"))
+    in_year = obs.filter((F.col("date") >= F.lit(dt.date(year, 1, 1))) & (F.col("date") < F.lit(dt.date(year + 1, 1, 1))))
+    rows = join_dimension(in_year, caps, "station_id", "inner")
     daily = rows.groupBy("country", "date").agg(F.max("precipitation_mm").alias("rain"))
     monthly = (daily.groupBy("country", F.trunc("date", "month").alias("month"))
                .agg(F.count(F.lit(1)).alias("days"), F.max("rain").alias("max_rain")))
@@ -133,7 +133,7 @@ def southern_dry_countries(obs: DataFrame, stations: DataFrame, countries: DataF
     """Countries with a dry month in ``year`` and a capital station south of the equator."""
     dry = dry_month_flags(obs, stations, countries, year).filter(F.col("dry")).select("country").distinct()
     south = capital_stations(stations, countries).filter(F.col("latitude") < 0).select("country")
-    return dry.join(F.broadcast(south), "country", "left_semi").orderBy("country")
+    return join_dimension(dry, south, "country", "left_semi").orderBy("country")
 
 
 def _capital_pairs(stations: DataFrame, countries: DataFrame) -> DataFrame:
