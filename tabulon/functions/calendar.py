@@ -8,8 +8,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A ``timestamp_ntz`` constant with exactly this wall-clock time.
+
+    Built from its text, because a Python datetime literal is a zoned timestamp whose cast to
+    ``timestamp_ntz`` would shift it by the session time zone.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _epoch_ntz() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime(1970, 1, 1))
+
+
+def truncate_to_hour(ts_ntz: Column) -> Column:
+    """Start of the wall-clock hour of a ``timestamp_ntz``, computed without any time zone."""
+    return F.make_timestamp_ntz(F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz), F.hour(ts_ntz),
+                                F.lit(0), F.lit(0))
 
 
 def weekday_monday0(date: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabulon.functions.calendar import ntz_literal
 from tabulon.functions.text import clean_words as clean_words_expr
 from tabulon.functions.text import occurrences
 from tabulon.operators.relational import (attach_scalar, dedupe_by_key, pivot_ranks, share_of_total, top_k,
@@ -93,7 +94,7 @@ def longest_common_words(articles: DataFrame, percents=(10, 25, 50, 75, 90), k:
 
 def article_top_words(articles: DataFrame, before: dt.datetime = dt.datetime(2025, 10, 1), n: int = 5) -> DataFrame:
     """Per article revised before ``before``: date, character count and its n most frequent cleaned words."""
-    recent = articles.filter(F.col("timestamp") < F.lit(before).cast("timestamp_ntz"))
+    recent = articles.filter(F.col("timestamp") < ntz_literal(before))
     counts = (recent.select("id", F.explode(clean_words_expr(F.col("text"))).alias("word"))
               .groupBy("id", "word").agg(F.count(F.lit(1)).alias("n")))
     ranked = top_n_per_group(counts, ["id"], [F.col("n").desc(), F.col("word").asc()], n)

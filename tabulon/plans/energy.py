@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.calendar import local_time, offset_minutes, utc_from_epoch_millis
+from tabulon.functions.calendar import local_time, offset_minutes, truncate_to_hour, utc_from_epoch_millis
 from tabulon.sources.tables import table
 
 CONSUMERS = ("WaterCooling01Power", "WaterCooling02Power", "VentilationPower")
@@ -26,7 +26,7 @@ def hourly_energy(readings: DataFrame, tz: str = "Europe/Helsinki") -> DataFrame
     local = local_time(utc, tz)
     stamped = readings.withColumns({"_local": local, "utc_offset_minutes": offset_minutes(utc, local)})
     consumed = sum((F.avg(c) for c in CONSUMERS[1:]), F.avg(CONSUMERS[0]))
-    return (stamped.groupBy(F.date_trunc("hour", F.col("_local")).cast("timestamp_ntz").alias("hour_start"),
+    return (stamped.groupBy(truncate_to_hour(F.col("_local")).alias("hour_start"),
                             "utc_offset_minutes")
             .agg(F.avg("Temperature").alias("temperature"), F.avg("ElectricityPrice").alias("price"),
                  (F.avg("SolarPower") / 1000).alias("produced_kwh"), (consumed / 1000).alias("consumed_kwh")))
