@@ -3,7 +3,8 @@
 Every change writes a new folder; a folder that a plan is reading is never overwritten, so a failed step
 leaves the previous snapshot intact and every snapshot stays readable. An append writes its rows to a new
 folder that joins the current version; an append whose columns differ is refused unless schema evolution
-is requested, and the parts are then read back with Parquet schema merging.
+is requested. Every version is read under the schema the table recorded for it, never by merging the
+schemas of the files' footers.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass
 class Step:
     name: str
     paths: tuple[str, ...]
+    schema: T.StructType
     rows: int
 
 
@@ -28,38 +31,54 @@ class SnapshotTable:
 
     A commit writes one new folder and makes it the whole table; an append writes the new rows to another
     new folder and adds it to the current list. No folder is ever rewritten, so every version in
-    ``history`` stays readable exactly as it was. ``columns`` is the column order of the current version.
+    ``history`` stays readable exactly as it was. The table keeps each version's schema and reads its parts
+    under it, so no file footers are merged: a column missing from an older part reads as NULL.
     """
 
     spark: SparkSession
     root: str
-    columns: list[str] = field(default_factory=list)
+    schema: T.StructType = field(default_factory=T.StructType)
     parts: tuple[str, ...] = ()
     history: list[Step] = field(default_factory=list)
 
+    @property
+    def columns(self) -> list[str]:
+        return self.schema.fieldNames()
+
     def _next_path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{len(self.history):03d}-{name}-{uuid.uuid4().hex[:8]}"
 
-    def read(self, parts: tuple[str, ...] | None = None) -> DataFrame:
-        """The current (or a given) version, file schemas merged, in the table's column order."""
-        df = self.spark.read.option("mergeSchema", "true").parquet(*(parts or self.parts))
-        order = [c for c in self.columns if c in df.columns] + [c for c in df.columns if c not in self.columns]
-        return df.select(*order)
+    def read(self, parts: tuple[str, ...] | None = None, schema: T.StructType | None = None) -> DataFrame:
+        """The current (or a given) version under its schema, in the table's column order."""
+        return self.spark.read.schema(schema or self.schema).parquet(*(parts or self.parts))
+
+    def read_merged(self) -> DataFrame:
+        """The current version read by merging the schemas of its files' footers, in the table's column order.
+
+        Raises when the merged schema differs from the one the table recorded, which would mean a part was
+        written outside the table.
+        """
+        df = self.spark.read.option("mergeSchema", "true").parquet(*self.parts)
+        merged = {f.name: f.dataType for f in df.schema.fields}
+        recorded = {f.name: f.dataType for f in self.schema.fields}
+        if merged != recorded:
+            raise ValueError(f"file schemas {merged} differ from the table schema {recorded}")
+        return df.select(*self.columns)
 
     def version(self, step: int) -> DataFrame:
         """The table as it was after step ``step``."""
-        return self.read(self.history[step].paths)
+        return self.read(self.history[step].paths, self.history[step].schema)
 
     def _record(self, name: str) -> DataFrame:
         df = self.read()
-        self.history.append(Step(name, self.parts, df.count()))
+        self.history.append(Step(name, self.parts, self.schema, df.count()))
         return df
 
     def commit(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the next version (a new folder) and make it current."""
         path = self._next_path(name)
         df.write.mode("errorifexists").parquet(path)
-        self.parts, self.columns = (path,), list(df.columns)
+        self.parts, self.schema = (path,), _nullable(df.schema)
         return self._record(name)
 
     def append(self, df: DataFrame, name: str, evolve: bool = False) -> DataFrame:
@@ -71,18 +90,18 @@ class SnapshotTable:
         """
         if not self.parts:
             return self.commit(df, name)
-        current = self.read().schema
         if not evolve and sorted(df.columns) != sorted(self.columns):
             raise ValueError(f"append changes the columns {sorted(self.columns)} -> {sorted(df.columns)}; "
                              "request schema evolution to allow it")
         for f in df.schema.fields:
-            if f.name in current.fieldNames() and current[f.name].dataType != f.dataType:
+            if f.name in self.columns and self.schema[f.name].dataType != f.dataType:
                 raise ValueError(f"append changes the type of {f.name}")
         path = self._next_path(name)
         df.select(*[c for c in self.columns if c in df.columns],
                   *[c for c in df.columns if c not in self.columns]).write.mode("errorifexists").parquet(path)
+        added = [f for f in _nullable(df.schema).fields if f.name not in self.columns]
         self.parts = self.parts + (path,)
-        self.columns = self.columns + [c for c in df.columns if c not in self.columns]
+        self.schema = T.StructType(self.schema.fields + added)
         return self._record(name)
 
     def apply(self, name: str, change) -> DataFrame:
@@ -96,6 +115,11 @@ class SnapshotTable:
             "step int, name string, paths string, rows long")
 
 
+def _nullable(schema: T.StructType) -> T.StructType:
+    """The schema with every top-level field nullable, as Parquet files are read back."""
+    return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+
+
 def storage_footprint(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Files and bytes per dataset, recursive, leaving out Spark's '_' and '.' side files."""
     frames = []

@@ -103,3 +103,11 @@ def test_timestamps_survive_snapshot(spark):
     t = SnapshotTable(spark, fresh_dir(spark, "snap-ts"))
     t.commit(spark.createDataFrame([("a", ts)], "k string, t timestamp_ntz"), "start")
     assert t.read().collect()[0].t == ts
+
+
+def test_snapshot_merged_read_equals_recorded_schema_read(spark):
+    t = SnapshotTable(spark, fresh_dir(spark, "snap-merge"))
+    t.commit(spark.createDataFrame([("a", 1)], "k string, v int"), "start")
+    t.append(spark.createDataFrame([("b", "x")], "k string, extra string"), "evolved", evolve=True)
+    assert t.read_merged().columns == t.read().columns == ["k", "v", "extra"]
+    assert _rows(t.read_merged()) == _rows(t.read()) == [("a", 1, None), ("b", None, "x")]
