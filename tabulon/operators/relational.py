@@ -6,12 +6,15 @@ run after the group has been reduced, and global top-k uses Spark's distributed
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabulon.functions.calendar import ntz_literal
+
 # Largest row count we hand to a broadcast hash join without measuring more.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -100,11 +103,17 @@ def pivot_ranks(df: DataFrame, keys: Sequence[str], rank_col: str, value: str, n
     return wide.select(*keys, *[F.col(str(i)).alias(f"{prefix}{i}") for i in range(1, n + 1)])
 
 
-def count_with_zeros(entities: DataFrame, facts: DataFrame, on: Sequence[str], count_col: str = "n") -> DataFrame:
-    """Number of facts per entity, 0 for entities without any."""
-    counts = facts.groupBy(*on).agg(F.count(F.lit(1)).alias(count_col))
+def count_with_zeros(entities: DataFrame, facts: DataFrame, on: Sequence[str], count_col: str = "n",
+                     value: str | None = None) -> DataFrame:
+    """Number of facts per entity (or the sum of their ``value``), 0 for entities without any.
+
+    The facts are reduced per key before the join, so the join sees one row per key on each side.
+    """
+    total = F.count(F.lit(1)) if value is None else F.sum(value)
+    name = value or count_col
+    counts = facts.groupBy(*on).agg(total.cast("long").alias(name))
     return (entities.join(counts, list(on), "left")
-            .withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0).cast("long"))))
+            .withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("long"))))
 
 
 def union_evolving(*dfs: DataFrame) -> DataFrame:
@@ -149,10 +158,18 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict | None = None,
     if defaulted_col:
         flags = [F.when(F.col(name).isNull(), F.lit(name)) for name in defaults]
         out = out.withColumn(defaulted_col, F.filter(F.array(*flags), lambda x: x.isNotNull()))
-    fill = {name: F.coalesce(F.col(name), F.lit(v).cast(schema[name].dataType)) for name, v in defaults.items()}
+    fill = {name: F.coalesce(F.col(name), _typed_literal(v, schema[name].dataType)) for name, v in defaults.items()}
     return out.withColumns(fill) if fill else out
 
 
+def _typed_literal(value, data_type: T.DataType) -> Column:
+    """A constant of ``data_type``; wall-clock values for ``timestamp_ntz`` are built from their text so the
+    session time zone cannot shift them."""
+    if isinstance(data_type, T.TimestampNTZType) and isinstance(value, (dt.datetime, dt.date)):
+        return ntz_literal(value)
+    return F.lit(value).cast(data_type)
+
+
 def share_of_total(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
     """For a small ranked result of counts: each row's percent of the total, half-up to 2 decimals, and
     how many times the first-ranked value is the last-ranked one.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.operators.relational import join_dimension, top_n_per_group
+from tabulon.operators.relational import arg_best, count_with_zeros, join_dimension, top_n_per_group
 from tabulon.sources.tables import table
 
 GOAL_EVENTS = ("Shot", "Free Kick")
@@ -73,8 +73,8 @@ def player_appearances(events: DataFrame, players: DataFrame, season: str = "201
     apps = appearances(events, season, min_events, roster)
     # a match belongs to one competition, so summing over competitions counts each match once
     per_player = apps.groupBy("player_id").agg(F.sum("matches").alias("matches"))
-    return (roster.join(per_player, "player_id", "left")
-            .select("player_id", "player", F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches")))
+    return count_with_zeros(roster, per_player, ["player_id"], value="matches").select("player_id", "player",
+                                                                                      "matches")
 
 
 def multi_competition_players(events: DataFrame, players: DataFrame, season: str = "2018-2019",
@@ -127,8 +127,7 @@ def teams_with_wins(results: DataFrame, min_wins: int = 5) -> DataFrame:
 
 def competition_leaders(results: DataFrame) -> DataFrame:
     """Per competition, the team with most wins; ties to the alphabetically first team."""
-    best = (team_wins(results).groupBy("competition")
-            .agg(F.min_by(F.struct("team", "wins"), F.struct(-F.col("wins"), F.col("team"))).alias("b")))
+    best = arg_best(team_wins(results), ["competition"], "wins", F.struct("team", "wins"), tie="team", alias="b")
     return best.select("competition", "b.team", "b.wins")
 
 

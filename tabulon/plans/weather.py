@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import days_in_month, weekday_monday0
 from tabulon.functions.geo import cosine_law_km, haversine_km
-from tabulon.operators.relational import assert_unique, attach_scalar, join_dimension
+from tabulon.operators.relational import assert_unique, attach_scalar, join_dimension, rows_at_extreme
 from tabulon.sources.tables import table
 
 MEASURES = ("min_temp_c", "max_temp_c", "precipitation_mm")
@@ -84,10 +84,9 @@ def record_days(obs: DataFrame, stations: DataFrame, countries: DataFrame) -> Da
         "stack(3, 'coldest', cold, 'hottest', hot, 'wettest', wet) AS (record, value)"))
             .filter(F.col("value").isNotNull()))
     score = F.when(F.col("record") == "coldest", -F.col("value")).otherwise(F.col("value"))
-    w = Window.partitionBy("record", "country")
-    return (long.withColumn("_score", score).withColumn("_best", F.max("_score").over(w))
-            .filter(F.col("_score") == F.col("_best"))
-            .select("record", "country", "date", "value"))
+    best = rows_at_extreme(long.withColumn("_score", score), ["record", "country"], "_score", ["date", "value"],
+                           largest=True)
+    return best.select("record", "country", "date", "value")
 
 
 def extremes_report(obs: DataFrame, stations: DataFrame, countries: DataFrame) -> DataFrame:
