@@ -45,8 +45,28 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
 
 
+def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; with ``state_partitions`` the stateful step gets that many partitions.
+
+    The count is fixed in the checkpoint when the query first starts (a restart keeps it). The per-day
+    state has one row per day and receives only partial aggregates, so it needs few partitions whatever
+    the input volume. The setting is applied to the stream's own copy of the session, which Spark takes
+    at start, and the session's value is restored right away.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_daily_sales(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
-                      available_now: bool = False, files_per_batch: int = 1) -> StreamingQuery:
+                      available_now: bool = False, files_per_batch: int = 1,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Start the running per-day totals; every micro-batch appends the changed days to ``out_dir``.
 
     With ``available_now`` the query reads every file present at start, in micro-batches, and stops.
@@ -59,7 +79,7 @@ def start_daily_sales(spark: SparkSession, source: str, checkpoint: str, out_dir
 
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_changes))
-    return _trigger(writer, available_now).start()
+    return _start(spark, _trigger(writer, available_now), state_partitions)
 
 
 def read_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -71,14 +91,15 @@ def read_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_leaderboard(spark: SparkSession, source: str, checkpoint: str, table_name: str, k: int = 8,
-                      available_now: bool = False, files_per_batch: int = 1) -> StreamingQuery:
+                      available_now: bool = False, files_per_batch: int = 1,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Start the live board of the k best days, re-ranked after every micro-batch, published as
     ``table_name``."""
     totals = finish_daily_sales(daily_sales_state(read_sales_stream(spark, source, files_per_batch)))
     board = totals.orderBy(*board_order()).limit(k)
     writer = (board.writeStream.outputMode("complete").format("memory").queryName(table_name)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return _start(spark, _trigger(writer, available_now), state_partitions)
 
 
 def read_leaderboard(spark: SparkSession, table_name: str) -> DataFrame:

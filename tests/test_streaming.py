@@ -56,3 +56,13 @@ def test_leaderboard_is_queryable_and_ranked(spark):
     assert [r.rank for r in board] == [1, 2]
     assert [r.orderDate.isoformat() for r in board] == ["2020-01-01", "2020-01-02"]
     assert board[0].totalCount == 7 and board[1].totalSales == 2.05
+
+
+def test_state_partitions_leave_the_session_setting_alone(spark):
+    src, out, ckpt = fresh_dir(spark, "src"), fresh_dir(spark, "out"), fresh_dir(spark, "ckpt")
+    _write(src, 0, LINES)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = start_daily_sales(spark, src, ckpt, out, available_now=True, state_partitions=2)
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(tuple(r) for r in read_daily_sales(spark, out).collect()) == _batch(spark, src)
