@@ -21,6 +21,47 @@ def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"merge source repeats keys {list(keys)}")
 
 
+def _source_side(source: DataFrame) -> DataFrame:
+    return source.select(*[F.col(c).alias(f"_s_{c}") for c in source.columns]).withColumn("_s_hit", F.lit(True))
+
+
+def _out_columns(target: DataFrame, source: DataFrame) -> list[str]:
+    return target.columns + [c for c in source.columns if c not in target.columns]
+
+
+def _merged(target: DataFrame, source: DataFrame, c: str) -> Column:
+    if c in source.columns and c in target.columns:
+        return F.when(F.col("_s_hit").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
+    if c in source.columns:
+        return F.col(f"_s_{c}").alias(c)
+    return F.col(c)
+
+
+def update_matched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every target row, updated from the source row with the same keys where there is one.
+
+    Row-local against a broadcast source: each output row depends only on its own input row, so the target
+    is neither shuffled nor reordered, and any part of a table can be updated on its own. The source must
+    be small (the caller checks) and name each key once.
+    """
+    s = _source_side(source)
+    cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
+    return target.join(F.broadcast(s), cond, "left").select(*[_merged(target, source, c)
+                                                              for c in _out_columns(target, source)])
+
+
+def unmatched_source(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows whose keys match no target row, shaped like the merged table (NULL where the source
+    lacks a column). NULL keys never match."""
+    s = _source_side(source)
+    cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
+    matched = (target.select(*keys).join(F.broadcast(s.select(*[f"_s_{k}" for k in keys])), cond, "left_semi")
+               .select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct())
+    return (s.join(F.broadcast(matched), [f"_s_{k}" for k in keys], "left_anti")
+            .select(*[F.col(f"_s_{c}").alias(c) if c in source.columns else F.lit(None).cast(
+                target.schema[c].dataType).alias(c) for c in _out_columns(target, source)]))
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Update target rows whose keys match a source row, insert the other source rows.
@@ -33,28 +74,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     assert_unique_keys(source, keys)
-    src_cols = source.columns
-    out_cols = target.columns + [c for c in src_cols if c not in target.columns]
-    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in src_cols]).withColumn("_s_hit", F.lit(True))
-    cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
-
-    def merged(c: str) -> Column:
-        if c in src_cols and c in target.columns:
-            return F.when(F.col("_s_hit").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
-        if c in src_cols:
-            return F.col(f"_s_{c}").alias(c)
-        return F.col(c)
-
     if is_bounded(source, max_broadcast_rows):
-        small = F.broadcast(s)
-        updated = target.join(small, cond, "left").select(*[merged(c) for c in out_cols])
-        matched = (target.select(*keys).join(F.broadcast(s.select(*[f"_s_{k}" for k in keys])), cond, "left_semi")
-                   .select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct())
-        inserted = (s.join(F.broadcast(matched), [f"_s_{k}" for k in keys], "left_anti")
-                    .select(*[F.col(f"_s_{c}").alias(c) if c in src_cols else F.lit(None).cast(
-                        target.schema[c].dataType).alias(c) for c in out_cols]))
-        return updated.unionByName(inserted)
-    return target.join(s, cond, "full").select(*[merged(c) for c in out_cols])
+        return update_matched(target, source, keys).unionByName(unmatched_source(target, source, keys))
+    s = _source_side(source)
+    cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
+    return target.join(s, cond, "full").select(*[_merged(target, source, c) for c in _out_columns(target, source)])
 
 
 def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> DataFrame:

@@ -108,6 +108,34 @@ class SnapshotTable:
         """Run ``change(current) -> next`` and commit the result; on failure the current version stays."""
         return self.commit(change(self.read()), name)
 
+    def apply_by_part(self, name: str, change, hits, added: DataFrame | None = None) -> DataFrame:
+        """Apply a row-local change part by part and make the result the next version.
+
+        ``change(part) -> part`` must map every row on its own (an update, a delete, a merge against a
+        broadcast source). A part in which ``hits(part)`` finds no row is carried over as it is, so only the
+        parts holding affected rows are rewritten, each to a new folder; ``added`` rows, if there are any,
+        become one more new part. Columns the change adds join the schema and read as NULL from carried-over
+        parts. Nothing is recorded until every write has succeeded, so a failure leaves the current version.
+        """
+        new_parts, schema = [], self.schema
+        for i, part in enumerate(self.parts):
+            current = self.read((part,))
+            if not hits(current).limit(1).count():
+                new_parts.append(part)
+                continue
+            changed = change(current)
+            path = self._next_path(f"{name}-part{i}")
+            changed.write.mode("errorifexists").parquet(path)
+            new_parts.append(path)
+            schema = _extended(schema, changed.schema)
+        if added is not None and added.limit(1).count():
+            path = self._next_path(f"{name}-added")
+            added.write.mode("errorifexists").parquet(path)
+            new_parts.append(path)
+            schema = _extended(schema, added.schema)
+        self.parts, self.schema = tuple(new_parts), schema
+        return self._record(name)
+
     def report(self) -> DataFrame:
         """Row count after every step, as a small DataFrame."""
         return self.spark.createDataFrame(
@@ -115,6 +143,15 @@ class SnapshotTable:
             "step int, name string, paths string, rows long")
 
 
+def _extended(schema: T.StructType, other: T.StructType) -> T.StructType:
+    """``schema`` with the fields only ``other`` has appended; a field whose type differs is refused."""
+    for f in other.fields:
+        if f.name in schema.fieldNames() and schema[f.name].dataType != f.dataType:
+            raise ValueError(f"change alters the type of {f.name}")
+    added = [f for f in _nullable(other).fields if f.name not in schema.fieldNames()]
+    return T.StructType(schema.fields + added)
+
+
 def _nullable(schema: T.StructType) -> T.StructType:
     """The schema with every top-level field nullable, as Parquet files are read back."""
     return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
