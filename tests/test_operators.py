@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.operators.changes import delete_where, update_where, upsert
+from tabulon.operators.changes import delete_where, unmatched_source, update_matched, update_where, upsert
 from tabulon.operators.relational import arg_best, count_with_zeros, rows_at_extreme, top_n_per_group, union_evolving
 from tabulon.session import fresh_dir
 from tabulon.sources.audit import reconcile
@@ -111,3 +111,22 @@ def test_snapshot_merged_read_equals_recorded_schema_read(spark):
     t.append(spark.createDataFrame([("b", "x")], "k string, extra string"), "evolved", evolve=True)
     assert t.read_merged().columns == t.read().columns == ["k", "v", "extra"]
     assert _rows(t.read_merged()) == _rows(t.read()) == [("a", 1, None), ("b", None, "x")]
+
+
+def test_apply_by_part_rewrites_only_touched_parts(spark):
+    t = SnapshotTable(spark, fresh_dir(spark, "snap-parts"))
+    t.commit(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), "start")
+    t.append(spark.createDataFrame([("c", 3)], "k string, v int"), "more")
+    source = spark.createDataFrame([("c", 30, "new"), ("d", 4, None)], "k string, v int, note string")
+    keys = F.broadcast(source.select("k"))
+    t.apply_by_part("merge", lambda part: update_matched(part, source, ["k"]),
+                    hits=lambda part: part.join(keys, "k", "left_semi"),
+                    added=unmatched_source(t.read(), source, ["k"]))
+    assert t.parts[0] == t.history[1].paths[0]  # the part without a matching key is carried over
+    assert len(t.parts) == 3
+    assert _rows(t.read()) == [("a", 1, None), ("b", 2, None), ("c", 30, "new"), ("d", 4, None)]
+    before = t.parts
+    with pytest.raises(Exception):
+        t.apply_by_part("broken", lambda part: part.withColumn("v", F.raise_error(F.lit("boom"))),
+                        hits=lambda part: part)
+    assert t.parts == before and t.read().count() == 4
