@@ -29,10 +29,10 @@ def building_density(buildings: DataFrame, landmark_id: str = "000000001B", k: i
              .groupBy("municipality").agg(F.count(F.lit(1)).alias("areas")))
     streets = (b.select("municipality", "street").distinct()
                .groupBy("municipality").agg(F.count("street").alias("streets")))
-    landmark = (b.filter(F.col("building_id") == landmark_id).limit(1)
-                .select(F.col(LAT).alias("_lat"), F.col(LON).alias("_lon")))
-    # a missing landmark still gives one row, with NULL coordinates
-    landmark = landmark.agg(F.first("_lat").alias("_lat"), F.first("_lon").alias("_lon"))
+    # Rows of one building id are copies, so any of them gives the landmark's position; a missing landmark
+    # still gives one row, with NULL coordinates.
+    landmark = (b.filter(F.col("building_id") == landmark_id)
+                .agg(F.first(LAT).alias("_lat"), F.first(LON).alias("_lon")))
     dist = (attach_scalar(b.select("municipality", LAT, LON), landmark)
             .withColumn("d", haversine_km(F.col(LAT), F.col(LON), F.col("_lat"), F.col("_lon")))
             .groupBy("municipality").agg(F.min("d").alias("min_distance")))
