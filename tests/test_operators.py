@@ -130,3 +130,14 @@ def test_apply_by_part_rewrites_only_touched_parts(spark):
         t.apply_by_part("broken", lambda part: part.withColumn("v", F.raise_error(F.lit("boom"))),
                         hits=lambda part: part)
     assert t.parts == before and t.read().count() == 4
+
+
+def test_snapshot_table_reopens_from_its_manifests(spark):
+    root = fresh_dir(spark, "snap-reopen")
+    t = SnapshotTable(spark, root)
+    t.commit(spark.createDataFrame([("a", 1)], "k string, v int"), "start")
+    t.append(spark.createDataFrame([("b", "x")], "k string, extra string"), "evolved", evolve=True)
+    again = SnapshotTable.open(spark, root)
+    assert [s.name for s in again.history] == ["start", "evolved"]
+    assert again.parts == t.parts and again.schema == t.schema
+    assert _rows(again.read()) == _rows(t.read()) and again.version(0).count() == 1
