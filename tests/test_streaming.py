@@ -66,3 +66,19 @@ def test_state_partitions_leave_the_session_setting_alone(spark):
     q.awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert sorted(tuple(r) for r in read_daily_sales(spark, out).collect()) == _batch(spark, src)
+
+
+def test_a_day_leaves_the_board_when_overtaken(spark):
+    src, ckpt = fresh_dir(spark, "src"), fresh_dir(spark, "ckpt")
+    _write(src, 0, ["o1;2020-02-01;p1;Pen;Office;5.00;1", "o2;2020-02-02;p1;Pen;Office;3.00;1"])
+    q = start_leaderboard(spark, src, ckpt, "test_board_live", k=2)
+    try:
+        q.processAllAvailable()
+        first = [r.orderDate.isoformat() for r in read_leaderboard(spark, "test_board_live").orderBy("rank").collect()]
+        _write(src, 1, ["o3;2020-02-03;p1;Pen;Office;9.00;1", "o4;2020-02-02;p1;Pen;Office;4.00;1"])
+        q.processAllAvailable()
+        second = [r.orderDate.isoformat() for r in read_leaderboard(spark, "test_board_live").orderBy("rank").collect()]
+    finally:
+        q.stop()
+    assert first == ["2020-02-01", "2020-02-02"]
+    assert second == ["2020-02-03", "2020-02-02"]  # 2020-02-02 rose to 7.00; 2020-02-01 left the board
