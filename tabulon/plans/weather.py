@@ -7,12 +7,10 @@ lands in one task as raw rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.calendar import days_in_month, weekday_monday0
+from tabulon.functions.calendar import days_in_month, weekday_monday0, year_range
 from tabulon.functions.geo import cosine_law_km, haversine_km
 from tabulon.operators.relational import assert_unique, attach_scalar, join_dimension, rows_at_extreme
 from tabulon.sources.tables import table
@@ -59,7 +57,7 @@ def weekday_profile(obs: DataFrame, stations: DataFrame, countries: DataFrame, c
     """Means (half-up, 2 decimals) of rain and temperatures by weekday, Monday = 0, for one country and year."""
     iso = countries.filter(F.col("country") == country).select("iso3")
     ids = join_dimension(stations, iso, "iso3", "left_semi").select("station_id")
-    in_year = obs.filter((F.col("date") >= F.lit(dt.date(year, 1, 1))) & (F.col("date") < F.lit(dt.date(year + 1, 1, 1))))
+    in_year = obs.filter(year_range(F.col("date"), year, year))
     rows = join_dimension(in_year, ids, "station_id", "left_semi")
     return (rows.groupBy(weekday_monday0(F.col("date")).alias("weekday"))
             .agg(F.round(F.avg("precipitation_mm"), 2).alias("precipitation_avg"),
@@ -112,7 +110,7 @@ def dry_month_flags(obs: DataFrame, stations: DataFrame, countries: DataFrame, y
     exceeds 0. A NULL reading still counts as an observed day.
     """
     caps = capital_stations(stations, countries).select("station_id", "country")
-    in_year = obs.filter((F.col("date") >= F.lit(dt.date(year, 1, 1))) & (F.col("date") < F.lit(dt.date(year + 1, 1, 1))))
+    in_year = obs.filter(year_range(F.col("date"), year, year))
     rows = join_dimension(in_year, caps, "station_id", "inner")
     daily = rows.groupBy("country", "date").agg(F.max("precipitation_mm").alias("rain"))
     monthly = (daily.groupBy("country", F.trunc("date", "month").alias("month"))
