@@ -27,6 +27,13 @@ class Words:
 
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    sums: np.ndarray
+
+    def prefix_hashes(self, size: int) -> np.ndarray:
+        """Hash of the first ``size`` bytes of each word; of the whole word, where it is shorter."""
+        return _between(self.sums, self.starts, np.minimum(self.ends, self.starts + size))
 
 
 def chunks(texts: list, most_chars: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
@@ -70,6 +77,15 @@ def _byte_values(separators: bytes) -> np.ndarray:
     return values
 
 
+def _between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges from the running sum of the bytes' values times the base's powers."""
+    return mix((sums[ends - 1] - sums[starts - 1]) * _powers(_room(len(sums)))[1][starts])
+
+
+def _room(size: int) -> int:
+    return 1 << max(20, size.bit_length())
+
+
 def hash_words(texts: list, separators: bytes = WHITE_SPACE) -> Words:
     """Hashes of the words of each text, A-Z lower-cased. A null or empty text has no words."""
     encoded = [(text or "").encode("utf-8", "replace") for text in texts]
@@ -79,12 +95,9 @@ def hash_words(texts: list, separators: bytes = WHITE_SPACE) -> Words:
     inside = values != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    size = 1 << max(20, int(len(data)).bit_length())
-    powers, inverses = _powers(size)
-    sums = np.cumsum(values * powers[:len(data)], dtype=np.uint64)
-    hashes = mix((sums[ends - 1] - sums[starts - 1]) * inverses[starts])
-    text_ends = np.cumsum([len(e) + 1 for e in encoded])
-    return Words(hashes, np.concatenate([[0], np.searchsorted(starts, text_ends)]))
+    sums = np.cumsum(values * _powers(_room(len(data)))[0][:len(data)], dtype=np.uint64)
+    bounds = np.searchsorted(starts, np.cumsum([0, *(len(e) + 1 for e in encoded)]))
+    return Words(_between(sums, starts, ends), bounds, starts, ends, sums)
 
 
 def rolling_hashes(words: Words, length: int) -> np.ndarray:
