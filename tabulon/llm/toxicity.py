@@ -51,15 +51,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def informative_features(positive: list[np.ndarray], unlabelled: list[np.ndarray], least_z: float = 5.0) -> np.ndarray:
-    """Features whose share of texts is higher among the positives by ``least_z`` standard errors or more."""
+def informative_features(positive: list[np.ndarray], unlabelled: list[np.ndarray], least_ratio: float = 40) -> np.ndarray:
+    """Features that more of the positives hold, with a log-likelihood ratio of ``least_ratio`` or more."""
     known, counts = np.unique(np.concatenate(positive), return_counts=True)
-    others, other_counts = np.unique(np.concatenate(unlabelled), return_counts=True)
-    at = np.minimum(np.searchsorted(others, known), max(len(others) - 1, 0))
-    share = counts / len(positive)
-    other = np.where(others[at] == known, other_counts[at], 0) / len(unlabelled) if len(others) else 0 * share
-    spread = np.sqrt(share * (1 - share) / len(positive) + other * (1 - other) / len(unlabelled)) + 1 / len(positive)
-    return known[share - other >= least_z * spread]
+    others, other_counts = np.unique(np.concatenate([known, *unlabelled]), return_counts=True)
+    in_others = other_counts[np.searchsorted(others, known)] - 1
+    both = (counts + in_others) / (len(positive) + len(unlabelled))
+
+    def likelihood(held: np.ndarray, size: int, share: np.ndarray) -> np.ndarray:
+        rest = size - held
+        return held * np.log(np.where(held, share, 1)) + rest * np.log(np.where(rest, 1 - share, 1))
+
+    ratio = sum(likelihood(held, size, held / size) - likelihood(held, size, both)
+                for held, size in ((counts, len(positive)), (in_others, len(unlabelled))))
+    return known[(2 * ratio >= least_ratio) & (counts / len(positive) > in_others / len(unlabelled))]
 
 
 def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 500,
