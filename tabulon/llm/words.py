@@ -23,13 +23,18 @@ _MASK = (1 << 64) - 1
 
 @dataclass
 class Words:
-    """Word hashes of some texts. ``bounds[i]:bounds[i + 1]`` are the words of text i."""
+    """Word hashes of some texts. ``bounds[i]:bounds[i + 1]`` are the words of text i.
+
+    ``data`` holds the texts' bytes, ``text_starts``, ``starts`` and ``ends`` the places of texts and words in it.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     sums: np.ndarray
+    data: np.ndarray
+    text_starts: np.ndarray
 
     def prefix_hashes(self, size: int) -> np.ndarray:
         """Hash of the first ``size`` bytes of each word; of the whole word, where it is shorter."""
@@ -96,8 +101,8 @@ def hash_words(texts: list, separators: bytes = WHITE_SPACE) -> Words:
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     sums = np.cumsum(values * _powers(_room(len(data)))[0][:len(data)], dtype=np.uint64)
-    bounds = np.searchsorted(starts, np.cumsum([0, *(len(e) + 1 for e in encoded)]))
-    return Words(_between(sums, starts, ends), bounds, starts, ends, sums)
+    text_starts = np.cumsum([1, *(len(e) + 1 for e in encoded)])
+    return Words(_between(sums, starts, ends), np.searchsorted(starts, text_starts), starts, ends, sums, data, text_starts)
 
 
 def rolling_hashes(words: Words, length: int) -> np.ndarray:
