@@ -6,8 +6,9 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a t
    which the lowest third of its hashes already shows for most. The rest drop out.
 2. The remaining sets are partitioned: those that share a minimum hash are compared with one leader, and what
    links that way forms a group. Large families of near copies collapse here without being paired up.
-3. The token-group matrix holds which shingles occur in which group. A set's overlap with a group's shingles
-   bounds its overlap with any member, so only groups that reach the bound are opened and compared.
+3. The token-group matrix has a row of bits for each group, the union of its members' shingles hashed to
+   ``BITS`` places. A set's bits that a group lacks bound its overlap with every member, so only groups that may
+   reach the threshold are opened, and only those that share one of the set's rarest shingles are looked at.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ LEAST_PERCENT = 75
 #: Share of a set's shingles, the lowest by hash, that the first look takes.
 PROBE_PERCENT = 30
 LEADER_ROUNDS = 4
+BITS = 2048
+#: Hash values that tell which ids may be in a set of ids.
 PLACES = 1 << 24
 
 
@@ -45,6 +48,13 @@ def set_id(shingles: np.ndarray) -> int:
     return int(_as_long(mix(shingles + np.uint64(len(shingles))).sum(keepdims=True))[0])
 
 
+def bit_row(shingles: np.ndarray) -> np.ndarray:
+    """``BITS`` bits, set where a shingle of the set has its place, as 64-bit integers."""
+    flags = np.zeros(BITS, bool)
+    flags[shingles >> np.uint64(64 - 11)] = True
+    return np.packbits(flags).view(np.int64)
+
+
 def describe_sets(docs: DataFrame, probe_percent: int = PROBE_PERCENT) -> DataFrame:
     """doc_id, n_shingles, set_id and the first hashes of each row's shingle set. Empty sets have a null set_id."""
 
@@ -103,7 +113,7 @@ def rows_by_flag(docs: DataFrame, flags: np.ndarray, wanted: bool) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """set_id, n_shingles, all hashes and ``LEADER_ROUNDS`` minimum hashes of the given sets, one row each."""
+    """set_id, n_shingles, hashes, bits and ``LEADER_ROUNDS`` minimum hashes of the given sets, one row each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,25 +123,37 @@ def full_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
                 lows = [[int(_as_long(mix(s ^ np.uint64(r + 1)).min(keepdims=True))[0]) for r in range(LEADER_ROUNDS)] for s in found]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([set_id(s) for s in found], pa.int64()), pa.array(map(_as_long, found), pa.list_(pa.int64())),
-                    pa.array(lows, pa.list_(pa.int64())),
-                ], ["set_id", "tokens", "lows"])
+                    pa.array([bit_row(s) for s in found], pa.list_(pa.int64())), pa.array(lows, pa.list_(pa.int64())),
+                ], ["set_id", "tokens", "bits", "lows"])
 
     holders = sets.select(F.col("holder").alias("_holder")).distinct()
     texts = rows_by_flag(docs.select("doc_id", "text"), place_flags(holders), True)
     texts = texts.join(holders, F.coalesce("doc_id", F.lit(-1)) == F.col("_holder"), "left_semi").select("text")
     return (
-        texts.mapInArrow(run, "set_id long, tokens array<long>, lows array<long>")
+        texts.mapInArrow(run, "set_id long, tokens array<long>, bits array<long>, lows array<long>")
         .dropDuplicates(["set_id"]).join(sets.select("set_id", "n_shingles"), "set_id")
     )
 
 
+def missing(bits: Column, other: Column) -> Column:
+    """How many bits of one row the other lacks: at least so many shingles are not shared."""
+    return F.aggregate(F.zip_with(bits, other, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, x: n + x)
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose shingle sets are similar enough."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("a_tokens"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("b_tokens"))
+    """The pairs (a, b) of set ids whose shingle sets are similar enough.
+
+    The bits alone rule most of the others out, so that few hashes have to be moved.
+    """
+    def side(name: str, column: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"{name}_size"), F.col(column).alias(f"{name}_{column}"))
+
+    most = F.least(F.col("a_size") - missing(F.col("a_bits"), F.col("b_bits")), F.col("b_size") - missing(F.col("b_bits"), F.col("a_bits")))
+    near = pairs.join(side("a", "bits"), "a").join(side("b", "bits"), "b").where(
+        100 * most >= percent * (F.col("a_size") + F.col("b_size") - most)).select("a", "b")
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return pairs.join(left, "a").join(right, "b").where(
-        100 * shared >= percent * (F.size("a_tokens") + F.size("b_tokens") - shared)).select("a", "b")
+    return stored(near, "near-pairs").join(side("a", "tokens"), "a").join(side("b", "tokens"), "b").where(
+        100 * shared >= percent * (F.col("a_size") + F.col("b_size") - shared)).select("a", "b")
 
 
 def leader_links(sets: DataFrame, percent: int) -> DataFrame:
@@ -145,31 +167,33 @@ def leader_links(sets: DataFrame, percent: int) -> DataFrame:
 def group_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets from different groups that the token-group matrix cannot rule out.
 
-    ``sets`` has set_id, n_shingles, tokens and group_id.
+    ``sets`` has set_id, n_shingles, tokens, bits and group_id.
     """
-    tokens = sets.select("set_id", "n_shingles", "group_id", F.explode("tokens").alias("token"))
+    size, least = F.col("n_shingles"), needed(F.col("n_shingles"), percent)
+    tokens = sets.select("set_id", "group_id", F.explode("tokens").alias("token"))
     contested = tokens.groupBy("token").agg(
         F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.count("*").alias("holders")).where("low < high")
-    open_tokens = tokens.join(contested.select("token", "holders"), "token")
-    spare = F.col("n_shingles") - needed(F.col("n_shingles"), percent)
     ranked = (
-        open_tokens.groupBy("set_id", "n_shingles", "group_id").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ranked"))
-        .where(F.size("ranked") >= needed(F.col("n_shingles"), percent))
+        tokens.select("set_id", "token").join(contested.select("token", "holders"), "token")
+        .groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ranked"))
+        .join(sets.select("set_id", "n_shingles", "group_id"), "set_id").where(F.size("ranked") >= least)
     )
-    ranked = stored(ranked.withColumn("first", F.slice("ranked", F.lit(1), (spare + 1 - F.col("n_shingles") + F.size("ranked")).cast("int"))), "ranked")
-    firsts = ranked.select("set_id", "n_shingles", "group_id", F.explode("first.token").alias("token"))
-    matrix = ranked.select(F.col("group_id").alias("other"), F.explode("ranked.token").alias("token")).distinct()
-    first_matrix = firsts.select(F.col("group_id").alias("other"), "token").distinct()
-    near = firsts.join(first_matrix, "token").where("group_id <> other").select("set_id", "n_shingles", "other").distinct()
+    # Of so many of the rarest shingles, those of a single group counted, a similar set must share one.
+    rarest = F.slice("ranked", F.lit(1), (F.size("ranked") - least + 1).cast("int"))
+    firsts = stored(ranked.select("set_id", "n_shingles", "group_id", rarest["token"].alias("first")), "rarest-shingles")
+    firsts = firsts.select("set_id", "n_shingles", "group_id", F.explode("first").alias("token"))
+    columns = firsts.select(F.col("group_id").alias("other"), "token").distinct()
+    near = firsts.join(columns, "token").where("group_id <> other").select("set_id", "n_shingles", "other").distinct()
+    matrix = sets.groupBy(F.col("group_id").alias("other")).agg(
+        F.array(*(F.bit_or(F.col("bits")[i]) for i in range(BITS // 64))).alias("group_bits"))
     opened = (
-        near.join(ranked.select("set_id", F.explode("ranked.token").alias("token")), "set_id").join(matrix, ["other", "token"])
-        .groupBy("set_id", "n_shingles", "other").agg(F.count("*").alias("overlap"))
-        .where(F.col("overlap") >= needed(F.col("n_shingles"), percent))
+        near.join(sets.select("set_id", "bits"), "set_id").join(matrix, "other")
+        .where(size - missing(F.col("bits"), F.col("group_bits")) >= least).select("set_id", "other")
     )
     members = firsts.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("b_size"), F.col("group_id").alias("other"), "token")
     return (
-        opened.select("set_id", "other").join(firsts, "set_id").join(members, ["other", "token"])
-        .where((F.col("b_size") * 100 >= F.col("n_shingles") * percent) & (F.col("n_shingles") * 100 >= F.col("b_size") * percent))
+        opened.join(firsts, "set_id").join(members, ["other", "token"])
+        .where((F.col("b_size") * 100 >= size * percent) & (size * 100 >= F.col("b_size") * percent))
         .select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct()
     )
 
