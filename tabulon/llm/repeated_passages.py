@@ -98,8 +98,9 @@ def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     places = units.select("doc_id", "text_hash", F.posexplode("hashes").alias("unit", "hash"))
     place = F.struct("doc_id", "text_hash", "unit")
     firsts = places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    firsts = stored(firsts.select("hash", "first"), "first-places")  # read back, it lets Spark split a frequent hash
     later = (
-        places.join(firsts.select("hash", "first"), "hash").where(place != F.col("first"))
+        places.join(firsts, "hash").where(place != F.col("first"))
         .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("unit", F.col("first.doc_id").alias("first_doc_id"))).alias("units"))
         .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     )
