@@ -28,7 +28,7 @@ WORDS = 5
 LEAST_PERCENT = 75
 #: Share of a set's shingles, the lowest by hash, that the first look takes.
 PROBE_PERCENT = 30
-LEADER_ROUNDS = 4
+LEADER_ROUNDS = 8
 BITS = 2048
 #: Hash values that tell which ids may be in a set of ids.
 PLACES = 1 << 24
@@ -74,7 +74,10 @@ def describe_sets(docs: DataFrame, probe_percent: int = PROBE_PERCENT) -> DataFr
 
 
 def possible_sets(described: DataFrame, percent: int) -> DataFrame:
-    """set_id and n_shingles of the sets that enough other sets share shingles with, judged by their first hashes."""
+    """Sets that enough other sets share shingles with, judged by their first hashes.
+
+    Returns set_id, n_shingles, one doc_id that has it, and ``own_share``, how much of it no other set has.
+    """
     private = (
         described.select("set_id", F.explode("probe").alias("token")).groupBy("token")
         .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other")).where("set_id = other")
@@ -83,7 +86,8 @@ def possible_sets(described: DataFrame, percent: int) -> DataFrame:
     sets = described.where("set_id is not null").groupBy("set_id").agg(
         F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("doc_id", F.lit(-1))).alias("holder"))
     return sets.join(private, "set_id", "left").where(
-        F.coalesce("private", F.lit(0)) <= F.col("n_shingles") - needed(F.col("n_shingles"), percent)).drop("private")
+        F.coalesce("private", F.lit(0)) <= F.col("n_shingles") - needed(F.col("n_shingles"), percent)
+    ).select("set_id", "n_shingles", "holder", (F.coalesce("private", F.lit(0)) / F.col("n_shingles")).alias("own_share"))
 
 
 def _place(doc_id: Column) -> Column:
@@ -113,7 +117,7 @@ def rows_by_flag(docs: DataFrame, flags: np.ndarray, wanted: bool) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """set_id, n_shingles, hashes, bits and ``LEADER_ROUNDS`` minimum hashes of the given sets, one row each."""
+    """set_id, n_shingles, own_share, hashes, bits and ``LEADER_ROUNDS`` minimum hashes of the given sets, one row each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +135,7 @@ def full_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     texts = texts.join(holders, F.coalesce("doc_id", F.lit(-1)) == F.col("_holder"), "left_semi").select("text")
     return (
         texts.mapInArrow(run, "set_id long, tokens array<long>, bits array<long>, lows array<long>")
-        .dropDuplicates(["set_id"]).join(sets.select("set_id", "n_shingles"), "set_id")
+        .dropDuplicates(["set_id"]).join(sets.select("set_id", "n_shingles", "own_share"), "set_id")
     )
 
 
@@ -157,11 +161,16 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def leader_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links of sets to the smallest set id that has the same minimum hash, over all rounds."""
-    lows = sets.select("set_id", F.posexplode("lows").alias("round", "low"))
-    leaders = lows.groupBy("round", "low").agg(F.min("set_id").alias("b"), F.max("set_id").alias("most")).where("b < most")
-    pairs = lows.join(leaders, ["round", "low"]).select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
-    return linked(pairs, sets, percent)
+    """Links of sets to a leader among those with the same minimum hash, over all rounds.
+
+    The leader is the set with the smallest share of its own: of near copies, the one that was changed least.
+    """
+    lows = sets.select("set_id", "own_share", F.posexplode("lows").alias("round", "low"))
+    leaders = lows.groupBy("round", "low").agg(
+        F.min_by("set_id", F.struct("own_share", F.xxhash64("set_id", "round"))).alias("b"), F.count("*").alias("members")).where("members > 1")
+    leaders = stored(leaders, "leaders")  # read back, it lets Spark split a frequent hash
+    pairs = lows.join(leaders, ["round", "low"]).where("set_id <> b")
+    return linked(pairs.select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct(), sets, percent)
 
 
 def group_pairs(sets: DataFrame, percent: int) -> DataFrame:
@@ -173,27 +182,33 @@ def group_pairs(sets: DataFrame, percent: int) -> DataFrame:
     tokens = sets.select("set_id", "group_id", F.explode("tokens").alias("token"))
     contested = tokens.groupBy("token").agg(
         F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.count("*").alias("holders")).where("low < high")
+    contested = stored(contested.select("token", "holders"), "contested-shingles")
     ranked = (
-        tokens.select("set_id", "token").join(contested.select("token", "holders"), "token")
+        tokens.select("set_id", "token").join(contested, "token")
         .groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ranked"))
         .join(sets.select("set_id", "n_shingles", "group_id"), "set_id").where(F.size("ranked") >= least)
     )
-    # Of so many of the rarest shingles, those of a single group counted, a similar set must share one.
+    # Of so many of the rarest shingles, those of a single group counted, a similar set must share one; a set that is
+    # not the smaller one must share one of an even shorter list of the other's.
     rarest = F.slice("ranked", F.lit(1), (F.size("ranked") - least + 1).cast("int"))
-    firsts = stored(ranked.select("set_id", "n_shingles", "group_id", rarest["token"].alias("first")), "rarest-shingles")
-    firsts = firsts.select("set_id", "n_shingles", "group_id", F.explode("first").alias("token"))
-    columns = firsts.select(F.col("group_id").alias("other"), "token").distinct()
-    near = firsts.join(columns, "token").where("group_id <> other").select("set_id", "n_shingles", "other").distinct()
+    short = F.size("ranked") - F.ceil(2 * percent * size / (100 + percent)) + 1
+    firsts = stored(ranked.select("set_id", "n_shingles", "group_id", rarest["token"].alias("first"), short.alias("short")), "rarest-shingles")
+    firsts = firsts.select("set_id", "n_shingles", "group_id", "short", F.posexplode("first").alias("at", "token"))
+    columns = firsts.where("at < short").select(F.col("group_id").alias("other"), "token", F.col("n_shingles").alias("least_size"))
+    columns = columns.groupBy("other", "token").agg(F.min("least_size").alias("least_size"))
+    near = firsts.join(columns, "token").where((F.col("group_id") != F.col("other")) & (size >= F.col("least_size")))
+    near = near.select("set_id", "n_shingles", "other").distinct()
     matrix = sets.groupBy(F.col("group_id").alias("other")).agg(
         F.array(*(F.bit_or(F.col("bits")[i]) for i in range(BITS // 64))).alias("group_bits"))
     opened = (
         near.join(sets.select("set_id", "bits"), "set_id").join(matrix, "other")
         .where(size - missing(F.col("bits"), F.col("group_bits")) >= least).select("set_id", "other")
     )
-    members = firsts.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("b_size"), F.col("group_id").alias("other"), "token")
+    members = firsts.where("at < short").select(
+        F.col("set_id").alias("b"), F.col("n_shingles").alias("b_size"), F.col("group_id").alias("other"), "token")
     return (
         opened.join(firsts, "set_id").join(members, ["other", "token"])
-        .where((F.col("b_size") * 100 >= size * percent) & (size * 100 >= F.col("b_size") * percent))
+        .where((size >= F.col("b_size")) & (F.col("b_size") * 100 >= size * percent))
         .select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct()
     )
 
