@@ -67,8 +67,8 @@ def offset_minutes(utc_ntz: Column, local_ntz: Column) -> Column:
 
 def parse_day_minute(date: Column, time: Column) -> Column:
     """``dd.MM.yyyy`` and ``HH:mm`` strings as one ``timestamp_ntz``; NULL when empty, malformed or impossible."""
-    dm = F.regexp_extract(date, r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})$", 0)
-    tm = F.regexp_extract(time, r"^([0-9]{2}):([0-9]{2})$", 0)
+    dm = F.regexp_extract(date, r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z", 0)
+    tm = F.regexp_extract(time, r"^([0-9]{2}):([0-9]{2})\z", 0)
     ok = (dm != "") & (tm != "")
     return F.when(ok, F.try_make_timestamp_ntz(
         F.substring(date, 7, 4).cast("int"), F.substring(date, 4, 2).cast("int"), F.substring(date, 1, 2).cast("int"),

@@ -27,10 +27,13 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
 
 
 def cosine_law_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_KM) -> Column:
-    """Distance by the spherical law of cosines, the cosine clamped to [-1, 1]; NULL when any coordinate is NULL."""
+    """Distance by the spherical law of cosines, the cosine clamped to [-1, 1]; NULL when any coordinate is NULL.
+
+    Equal points are 0 apart, which rounding in the cosine would not always give.
+    """
     p1, p2 = F.radians(lat1), F.radians(lat2)
     c = F.sin(p1) * F.sin(p2) + F.cos(p1) * F.cos(p2) * F.cos(F.radians(lon2) - F.radians(lon1))
-    return F.lit(radius) * F.acos(_clamp(c, -1.0, 1.0))
+    return F.when((lat1 == lat2) & (lon1 == lon2), F.lit(0.0)).otherwise(F.lit(radius) * F.acos(_clamp(c, -1.0, 1.0)))
 
 
 def _haversine_numpy(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM):

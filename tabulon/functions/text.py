@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ def clean_words(text: Column, min_len: int = 5, stopwords: Iterable[str] = MONTH
     stop = list(stopwords)
     tokens = F.transform(F.split(F.coalesce(text, F.lit("")), WHITESPACE_RUN, -1),
                          lambda t: F.lower(F.translate(t, punctuation, "")))
-    keep = F.filter(tokens, lambda w: w.rlike(f"^[{alphabet}]+$") & (F.length(w) >= min_len) & ~w.isin(stop))
+    keep = F.filter(tokens, lambda w: w.rlike(rf"^[{alphabet}]+\z") & (F.length(w) >= min_len) & ~w.isin(stop))
     return keep
 
 
@@ -56,32 +54,3 @@ def occurrences(words: Column, term: str | Column) -> Column:
     """How often ``term`` occurs in an array of words."""
     t = F.lit(term) if isinstance(term, str) else term
     return F.size(F.filter(words, lambda w: w == t))
-
-
-def clean_words_vectorized(min_len: int = 5, stopwords: Iterable[str] = MONTHS_AND_SEASONS,
-                           punctuation: str = STRIPPED_PUNCTUATION):
-    """The ``clean_words`` rule as an Arrow-batched pandas UDF giving ``array<string>``.
-
-    For users who extend the cleaning in Python. The analyses use the column expression, which stays in
-    the JVM; this UDF gives the same arrays and shows the cost of leaving it.
-    """
-    stop = frozenset(stopwords)
-    strip = str.maketrans("", "", punctuation)
-    split = re.compile(WHITESPACE_RUN)
-    word = re.compile("[a-z-]+")
-
-    def clean(text):
-        if text is None:
-            return []
-        out = []
-        for token in split.split(text):
-            w = token.translate(strip).lower()
-            if len(w) >= min_len and word.fullmatch(w) and w not in stop:
-                out.append(w)
-        return out
-
-    @F.pandas_udf("array<string>")
-    def clean_batch(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: clean(None if t is None or t != t else t))
-
-    return clean_batch

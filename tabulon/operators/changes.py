@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.operators.relational import DEFAULT_BROADCAST_ROWS, is_bounded
 
 
 def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
@@ -40,45 +39,36 @@ def _merged(target: DataFrame, source: DataFrame, c: str) -> Column:
 def update_matched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every target row, updated from the source row with the same keys where there is one.
 
-    Row-local against a broadcast source: each output row depends only on its own input row, so the target
-    is neither shuffled nor reordered, and any part of a table can be updated on its own. The source must
-    be small (the caller checks) and name each key once.
+    Each output row depends only on its own input row and the source, so any part of a table can be updated on
+    its own. The source must name each key once.
     """
     s = _source_side(source)
     cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
-    return target.join(F.broadcast(s), cond, "left").select(*[_merged(target, source, c)
+    return target.join(s, cond, "left").select(*[_merged(target, source, c)
                                                               for c in _out_columns(target, source)])
 
 
 def unmatched_source(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows whose keys match no target row, shaped like the merged table (NULL where the source
     lacks a column). NULL keys never match."""
-    s = _source_side(source)
-    cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
-    matched = (target.select(*keys).join(F.broadcast(s.select(*[f"_s_{k}" for k in keys])), cond, "left_semi")
-               .select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct())
-    return (s.join(F.broadcast(matched), [f"_s_{k}" for k in keys], "left_anti")
-            .select(*[F.col(f"_s_{c}").alias(c) if c in source.columns else F.lit(None).cast(
-                target.schema[c].dataType).alias(c) for c in _out_columns(target, source)]))
+    missing = [c for c in target.columns if c not in source.columns]
+    present = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
+    new = source.join(present, [F.col(k) == F.col(f"_t_{k}") for k in keys], "left_anti")
+    return (new.withColumns({c: F.lit(None).cast(target.schema[c].dataType) for c in missing})
+            .select(*_out_columns(target, source)))
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update target rows whose keys match a source row, insert the other source rows.
 
     Matched rows take the source's value for every column the source has (a NULL overwrites); columns the
     source lacks keep their value. Inserted rows are NULL in the columns the source lacks. NULL keys never
     match. Columns only the source has are added at the end. Applying the same source twice gives the same
-    table. A small source (checked) is broadcast so the target is never shuffled; otherwise a full outer
-    join on the keys is used.
+    table.
     """
     keys = list(keys)
     assert_unique_keys(source, keys)
-    if is_bounded(source, max_broadcast_rows):
-        return update_matched(target, source, keys).unionByName(unmatched_source(target, source, keys))
-    s = _source_side(source)
-    cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
-    return target.join(s, cond, "full").select(*[_merged(target, source, c) for c in _out_columns(target, source)])
+    return update_matched(target, source, keys).unionByName(unmatched_source(target, source, keys))
 
 
 def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Relational operators: bounded joins, per-group top-n, arg-max, extremes, pivots, unions.
+"""Relational operators: per-group top-n, arg-max, extremes, pivots, unions.
 
 All take and return DataFrames lazily. None of them gathers a group into one task: rankings over a group
 run after the group has been reduced, and global top-k uses Spark's distributed take-ordered.
@@ -15,32 +15,12 @@ from pyspark.sql import types as T
 
 from tabulon.functions.calendar import ntz_literal
 
-# Largest row count we hand to a broadcast hash join without measuring more.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
 def _cols(items: str | Column | Iterable[str | Column]) -> list[Column]:
     if isinstance(items, (str, Column)):
         items = [items]
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact table to a lookup table, broadcasting the lookup only when its size is proven small.
-
-    Above ``max_rows`` the join is left to the planner (sort-merge, or a broadcast that adaptive
-    execution picks from runtime sizes).
-    """
-    side = F.broadcast(dim) if is_bounded(dim, max_rows) else dim
-    return fact.join(side, on, how)
-
-
 def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key. Meant for tables whose rows with equal keys are whole copies."""
     return df.dropDuplicates(list(keys))

@@ -18,7 +18,6 @@ from tabulon.functions.text import clean_words as clean_words_expr
 from tabulon.functions.text import occurrences
 from tabulon.operators.relational import (attach_scalar, dedupe_by_key, pivot_ranks, share_of_total, top_k,
                                           top_n_per_group)
-from tabulon.sources.tables import table
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -33,20 +32,32 @@ PAGE_SCHEMA = T.StructType([
 def read_pages_xml(spark: SparkSession, folder: str, row_tag: str = "page") -> DataFrame:
     """Every ``row_tag`` element in every XML file below ``folder``, under the declared page schema.
 
-    Text keeps its surrounding whitespace; nothing is inferred.
+    Files are cut at the closing tags, so a large one is read by many tasks. Text is kept as written. The XML
+    parser drops text that is white space only, so such a text is read again by its path.
     """
-    return (spark.read.format("xml").schema(PAGE_SCHEMA)
-            .option("rowTag", row_tag)
-            .option("recursiveFileLookup", "true")
-            .option("ignoreSurroundingSpaces", "false")
-            .option("mode", "FAILFAST")
-            .load(folder))
+    end = f"</{row_tag}>"
+    pieces = spark.read.option("recursiveFileLookup", "true").text(folder, lineSep=end)
+    start = F.regexp_instr("value", F.lit(f"<{row_tag}[\\s>]"))
+    element = pieces.filter(start > 0).select(F.concat(F.expr(f"substring(value, regexp_instr(value, '<{row_tag}[ >]'))"), F.lit(end)).alias("xml"))
+    options = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST", "rowTag": row_tag}
+    page = F.from_xml("xml", PAGE_SCHEMA.simpleString(), options)
+    blank = F.expr(f"nullif(xpath_string(xml, '/{row_tag}/revision/text'), '')")
+    rows = element.select("xml", page.alias("page"))
+    text = F.col("page.revision.text")
+    kept = F.when(text["_VALUE"].isNotNull(), text).otherwise(F.struct(blank.alias("_VALUE")))
+    revision = F.when(F.col("page.revision").isNotNull(), F.struct(F.col("page.revision.timestamp").alias("timestamp"), kept.alias("text")))
+    return rows.select("page.id", "page.title", revision.alias("revision"))
+
+
+def article_fields(pages: DataFrame) -> DataFrame:
+    """Title, text (untrimmed) and revision time of every page row, repeats included."""
+    return pages.select(
+        "id", "title", F.col("revision.text._VALUE").alias("text"), F.col("revision.timestamp").alias("timestamp"))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
-    """One row per distinct id: title, text (untrimmed) and revision time."""
-    return dedupe_by_key(pages, ["id"]).select(
-        "id", "title", F.col("revision.text._VALUE").alias("text"), F.col("revision.timestamp").alias("timestamp"))
+    """One row per distinct id."""
+    return dedupe_by_key(article_fields(pages), ["id"])
 
 
 def clean_words(articles: DataFrame, min_len: int = 5) -> DataFrame:
@@ -70,10 +81,13 @@ def top_words_share(top: DataFrame) -> DataFrame:
 
 
 def articles_with_term(articles: DataFrame, term: str = "delquinka", more_than: int = 5) -> DataFrame:
-    """Articles whose cleaned words hold ``term`` strictly more than ``more_than`` times."""
+    """Articles whose cleaned words hold ``term`` strictly more than ``more_than`` times.
+
+    The rows may hold repeats, which are removed from the few that pass.
+    """
     n = occurrences(clean_words_expr(F.col("text")), term.lower())
-    return (articles.select("id", "title", n.cast("long").alias("occurrences"))
-            .filter(F.col("occurrences") > more_than))
+    found = articles.select("id", "title", n.cast("long").alias("occurrences")).filter(F.col("occurrences") > more_than)
+    return dedupe_by_key(found, ["id"])
 
 
 def longest_common_words(articles: DataFrame, percents=(10, 25, 50, 75, 90), k: int = 10) -> DataFrame:
@@ -93,19 +107,26 @@ def longest_common_words(articles: DataFrame, percents=(10, 25, 50, 75, 90), k:
 
 
 def article_top_words(articles: DataFrame, before: dt.datetime = dt.datetime(2025, 10, 1), n: int = 5) -> DataFrame:
-    """Per article revised before ``before``: date, character count and its n most frequent cleaned words."""
+    """Per article revised before ``before``: date, character count and its n most frequent cleaned words.
+
+    The rows may hold repeats, which are removed after the date filter.
+    """
     recent = articles.filter(F.col("timestamp") < ntz_literal(before))
-    counts = (recent.select("id", F.explode(clean_words_expr(F.col("text"))).alias("word"))
+    counts = (dedupe_by_key(recent.select("id", "text"), ["id"]).select("id", F.explode(clean_words_expr(F.col("text"))).alias("word"))
               .groupBy("id", "word").agg(F.count(F.lit(1)).alias("n")))
     ranked = top_n_per_group(counts, ["id"], [F.col("n").desc(), F.col("word").asc()], n)
     wide = pivot_ranks(ranked, ["id"], "rank", "word", n, "word_")
-    info = recent.select("id", "title", F.to_date("timestamp").alias("date"),
-                         F.length("text").cast("int").alias("characters"))
+    info = dedupe_by_key(recent.select("id", "title", F.to_date("timestamp").alias("date"),
+                                       F.length("text").cast("int").alias("characters")), ["id"])
     return info.join(wide, "id").select("id", "title", "date", "characters", *[f"word_{i}" for i in range(1, n + 1)])
 
 
+def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.schema(PAGE_SCHEMA).parquet(f"{base_dir.rstrip('/')}/articles.parquet")
+
+
 def _articles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return extract_articles(table(spark, base_dir, "articles"))
+    return extract_articles(_pages(spark, base_dir))
 
 
 def run_extract_articles(spark, base_dir):
@@ -125,7 +146,7 @@ def run_top_words_share(spark, base_dir):
 
 
 def run_articles_with_term(spark, base_dir):
-    return articles_with_term(_articles(spark, base_dir))
+    return articles_with_term(article_fields(_pages(spark, base_dir)))
 
 
 def run_longest_common_words(spark, base_dir):
@@ -133,7 +154,7 @@ def run_longest_common_words(spark, base_dir):
 
 
 def run_article_top_words(spark, base_dir):
-    return article_top_words(_articles(spark, base_dir))
+    return article_top_words(article_fields(_pages(spark, base_dir)))
 
 
 # DuckDB statements of the same results, used by the tests.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.operators.relational import arg_best, count_with_zeros, join_dimension, top_n_per_group
+from tabulon.operators.relational import arg_best, count_with_zeros, top_n_per_group
 from tabulon.sources.tables import table
 
 GOAL_EVENTS = ("Shot", "Free Kick")
@@ -45,7 +45,7 @@ def top_scorers(events: DataFrame, players: DataFrame, season: str = "2017-2018"
     goals = (ev.groupBy("competition", F.col("eventPlayerId").alias("player_id"))
              .agg(F.count(F.lit(1)).alias("goals"), F.min("eventTeam").alias("team")))
     ranked = top_n_per_group(goals, ["competition"], [F.col("goals").desc(), F.col("player_id").asc()], k)
-    return (join_dimension(ranked, player_names(players).drop("birthArea"), "player_id", "left")
+    return (ranked.join(player_names(players).drop("birthArea"), "player_id", "left")
             .select("competition", F.col("rank").cast("int"), "player_id", "player", "team", "goals"))
 
 
@@ -57,8 +57,7 @@ def appearances(events: DataFrame, season: str, min_events: int = 3, players: Da
     cond = F.col("event").isin(*APPEARANCE_EVENTS) & (F.col("eventPlayerId") != 0)
     ev = events.filter((F.col("season") == season) & cond)
     if players is not None:
-        ev = join_dimension(ev, players.select(F.col("player_id").alias("eventPlayerId")), "eventPlayerId",
-                            "left_semi")
+        ev = ev.join(players.select(F.col("player_id").alias("eventPlayerId")), "eventPlayerId", "left_semi")
     ev = ev.select("eventId", "eventPlayerId", "matchId", "competition").dropDuplicates(["eventId"])
     per_match = (ev.groupBy("eventPlayerId", "competition", "matchId").agg(F.count(F.lit(1)).alias("n"))
                  .filter(F.col("n") >= min_events))

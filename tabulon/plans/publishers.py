@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import year_range
-from tabulon.operators.relational import join_dimension, top_k
+from tabulon.operators.relational import top_k
 from tabulon.sources.tables import table
 
 MONEY = "decimal(38,2)"
@@ -32,7 +32,7 @@ def publisher_year_sales(lineitem: DataFrame, part: DataFrame, supplier: DataFra
                    .join(nation.select(F.col("n_nationkey").alias("s_nationkey"), "n_regionkey"), "s_nationkey")
                    .join(region.select(F.col("r_regionkey").alias("n_regionkey"), "r_name"), "n_regionkey")
                    .select("l_suppkey", (F.col("r_name") == region_name).alias("in_region")))
-    enriched = join_dimension(join_dimension(lines, parts, "l_partkey", "inner"), supp_region, "l_suppkey", "inner")
+    enriched = lines.join(parts, "l_partkey").join(supp_region, "l_suppkey")
     return (enriched.groupBy("publisher", "year")
             .agg(F.sum(F.when(F.col("in_region"), F.col("sales"))).cast(MONEY).alias("regional_sales"),
                  F.sum("sales").cast(MONEY).alias("global_sales"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import days_in_month, weekday_monday0, year_range
 from tabulon.functions.geo import cosine_law_km, haversine_km
-from tabulon.operators.relational import assert_unique, attach_scalar, join_dimension, rows_at_extreme
+from tabulon.operators.relational import assert_unique, attach_scalar, rows_at_extreme
 from tabulon.sources.tables import table
 
 MEASURES = ("min_temp_c", "max_temp_c", "precipitation_mm")
@@ -21,9 +21,7 @@ MEASURES = ("min_temp_c", "max_temp_c", "precipitation_mm")
 def station_countries(stations: DataFrame, countries: DataFrame) -> DataFrame:
     """Stations with their country's name and capital (NULL when the iso3 names no country)."""
     ct = countries.select("iso3", "country", "capital")
-    assert_unique(ct, ["iso3"], "countries")
-    return join_dimension(stations.select("station_id", "city_name", "latitude", "longitude", "iso3"), ct, "iso3",
-                          "left")
+    return stations.select("station_id", "city_name", "latitude", "longitude", "iso3").join(ct, "iso3", "left")
 
 
 def capital_stations(stations: DataFrame, countries: DataFrame) -> DataFrame:
@@ -37,8 +35,9 @@ def enrich_observations(obs: DataFrame, stations: DataFrame, countries: DataFram
     The lookup keys are checked to be unique, which is what keeps a left join's row count.
     """
     assert_unique(stations.select("station_id"), ["station_id"], "weather_stations")
+    assert_unique(countries.select("iso3"), ["iso3"], "countries")
     dim = station_countries(stations, countries).drop("iso3")
-    return (join_dimension(obs, dim, "station_id", "left")
+    return (obs.join(dim, "station_id", "left")
             .select("station_id", "date", *MEASURES, "city_name", "latitude", "longitude", "country", "capital"))
 
 
@@ -56,9 +55,9 @@ def weekday_profile(obs: DataFrame, stations: DataFrame, countries: DataFrame, c
                     year: int) -> DataFrame:
     """Means (half-up, 2 decimals) of rain and temperatures by weekday, Monday = 0, for one country and year."""
     iso = countries.filter(F.col("country") == country).select("iso3")
-    ids = join_dimension(stations, iso, "iso3", "left_semi").select("station_id")
+    ids = stations.join(iso, "iso3", "left_semi").select("station_id")
     in_year = obs.filter(year_range(F.col("date"), year, year))
-    rows = join_dimension(in_year, ids, "station_id", "left_semi")
+    rows = in_year.join(ids, "station_id", "left_semi")
     return (rows.groupBy(weekday_monday0(F.col("date")).alias("weekday"))
             .agg(F.round(F.avg("precipitation_mm"), 2).alias("precipitation_avg"),
                  F.round(F.avg("min_temp_c"), 2).alias("min_temp_avg"),
@@ -69,7 +68,7 @@ def weekday_profile(obs: DataFrame, stations: DataFrame, countries: DataFrame, c
 def _country_daily(obs: DataFrame, stations_with_country: DataFrame) -> DataFrame:
     """Per (country, date): the day's lowest minimum, highest maximum and highest rain over its stations."""
     dim = stations_with_country.filter(F.col("country").isNotNull()).select("station_id", "country")
-    return (join_dimension(obs, dim, "station_id", "inner")
+    return (obs.join(dim, "station_id")
             .groupBy("country", "date")
             .agg(F.min("min_temp_c").alias("cold"), F.max("max_temp_c").alias("hot"),
                  F.max("precipitation_mm").alias("wet")))
@@ -90,7 +89,7 @@ def record_days(obs: DataFrame, stations: DataFrame, countries: DataFrame) -> Da
 def extremes_report(obs: DataFrame, stations: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country, its capital stations' coldest, hottest and wettest values, each with its earliest date."""
     caps = capital_stations(stations, countries).select("station_id", "country")
-    rows = join_dimension(obs, caps, "station_id", "inner")
+    rows = obs.join(caps, "station_id")
 
     def earliest_at(value: str, largest: bool):
         v = F.col(value)
@@ -111,7 +110,7 @@ def dry_month_flags(obs: DataFrame, stations: DataFrame, countries: DataFrame, y
     """
     caps = capital_stations(stations, countries).select("station_id", "country")
     in_year = obs.filter(year_range(F.col("date"), year, year))
-    rows = join_dimension(in_year, caps, "station_id", "inner")
+    rows = in_year.join(caps, "station_id")
     daily = rows.groupBy("country", "date").agg(F.max("precipitation_mm").alias("rain"))
     monthly = (daily.groupBy("country", F.trunc("date", "month").alias("month"))
                .agg(F.count(F.lit(1)).alias("days"), F.max("rain").alias("max_rain")))
@@ -130,7 +129,7 @@ def southern_dry_countries(obs: DataFrame, stations: DataFrame, countries: DataF
     """Countries with a dry month in ``year`` and a capital station south of the equator."""
     dry = dry_month_flags(obs, stations, countries, year).filter(F.col("dry")).select("country").distinct()
     south = capital_stations(stations, countries).filter(F.col("latitude") < 0).select("country")
-    return join_dimension(dry, south, "country", "left_semi").orderBy("country")
+    return dry.join(south, "country", "left_semi").orderBy("country")
 
 
 def _capital_pairs(stations: DataFrame, countries: DataFrame) -> DataFrame:
@@ -138,7 +137,7 @@ def _capital_pairs(stations: DataFrame, countries: DataFrame) -> DataFrame:
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("country").isNotNull())
     caps = (located.filter(F.col("city_name") == F.col("capital"))
             .select("country", F.col("latitude").alias("cap_lat"), F.col("longitude").alias("cap_lon")))
-    return join_dimension(located, caps, "country", "inner")
+    return located.join(caps, "country")
 
 
 def distance_to_capital(stations: DataFrame, countries: DataFrame, cosine: bool = False) -> DataFrame:
@@ -150,8 +149,12 @@ def distance_to_capital(stations: DataFrame, countries: DataFrame, cosine: bool
 
 
 def station_mean_peak(obs: DataFrame) -> DataFrame:
-    """Mean daily maximum per station, flagging the station(s) with the highest mean."""
-    means = (obs.groupBy("station_id").agg(F.avg("max_temp_c").alias("mean_max_temp"))
+    """Mean daily maximum per station, flagging the station(s) with the highest mean.
+
+    The readings are summed as decimals, so a mean is the same in every evaluation and can be compared.
+    """
+    total = F.sum(F.col("max_temp_c").cast("decimal(18,6)")).cast("double")
+    means = (obs.groupBy("station_id").agg((total / F.count("max_temp_c")).alias("mean_max_temp"))
              .filter(F.col("mean_max_temp").isNotNull()))
     peak = means.agg(F.max("mean_max_temp").alias("_peak"))
     return (attach_scalar(means, peak)
@@ -299,8 +302,8 @@ SELECT station_id, country, min(2 * 6378.1 * asin(sqrt(least(1.0::DOUBLE, greate
 FROM pairs GROUP BY 1, 2"""
 
 DISTANCE_TO_CAPITAL_COSINE_SQL = _CAPITAL_PAIRS_SQL + """
-SELECT station_id, country, min(6378.1 * acos(least(1.0::DOUBLE, greatest(-1.0::DOUBLE,
-  sin(p1) * sin(p2) + cos(p1) * cos(p2) * cos(l2 - l1))))) AS distance_km
+SELECT station_id, country, min(CASE WHEN p1 = p2 AND l1 = l2 THEN 0 ELSE 6378.1 * acos(least(1.0::DOUBLE, greatest(-1.0::DOUBLE,
+  sin(p1) * sin(p2) + cos(p1) * cos(p2) * cos(l2 - l1)))) END) AS distance_km
 FROM pairs GROUP BY 1, 2"""
 
 STATION_MEAN_PEAK_SQL = """WITH m AS (SELECT station_id, avg(max_temp_c) AS mean_max_temp FROM weather_obs

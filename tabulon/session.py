@@ -1,14 +1,11 @@
-"""Session construction and the shared scratch folder.
+"""Session construction and the shared folder for intermediate tables.
 
-Jobs that persist intermediate tables (snapshots, feeds, stream state) write below the folder the session
-names in ``spark.checkpoint.dir``. On a cluster that setting must point at shared storage; only a local-mode
-session without it gets a fresh temporary folder of its own.
+Jobs that store intermediate tables (snapshots, feeds, stream state) write below the folder that the session names
+in ``spark.checkpoint.dir``, which must point at storage that all machines share.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,8 +14,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tabulon",
-                  driver_memory: str | None = None) -> SparkSession:
-    """A session with adaptive execution on, the UI off and a UTC session clock."""
+                  driver_memory: str | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with adaptive execution on, the UI off and a UTC session clock.
+
+    ``checkpoint_dir`` is the folder for stored intermediate tables, where Spark's own configuration names none.
+    It must be shared by all machines, and can only be set before the session starts.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -31,6 +32,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
@@ -39,29 +42,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
-
-    Read from the session. A local-mode session without the setting gets a new temporary folder, which is
-    then recorded in the session; any other master must name shared storage itself.
-    """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """The shared folder for stored intermediate tables, which the session must name."""
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.removeprefix("file:") if root.startswith("file:/") else root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage for master {master}")
-    root = tempfile.mkdtemp(prefix="tabulon-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        raise RuntimeError(f"start the session with {CHECKPOINT_KEY} set to a folder that all its machines share")
+    return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder path below the checkpoint root, unique to this call."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -9,7 +9,6 @@ schemas of the files' footers.
 
 from __future__ import annotations
 
-import json
 import uuid
 from dataclasses import dataclass, field
 
@@ -73,38 +72,13 @@ class SnapshotTable:
     def _record(self, name: str) -> DataFrame:
         df = self.read()
         self.history.append(Step(name, self.parts, self.schema, df.count()))
-        self._write_manifest(len(self.history) - 1)
         return df
 
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _write_manifest(self, step: int) -> None:
-        """Record version ``step`` (name, part folders, schema, rows) in ``<root>/_versions`` so the table
-        can be reopened by another process; an existing manifest is never overwritten."""
-        s = self.history[step]
-        doc = json.dumps({"step": step, "name": s.name, "paths": list(s.paths), "schema": s.schema.json(),
-                          "rows": s.rows})
-        fs, path = self._fs_path(f"{self.root.rstrip('/')}/_versions/{step:06d}.json")
-        out = fs.create(path, False)
-        try:
-            out.write(bytearray(doc.encode("utf-8")))
-        finally:
-            out.close()
-
-    @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "SnapshotTable":
-        """Reopen a table from the version manifests below ``root``; the latest version becomes current."""
-        docs = [json.loads(r.value) for r in spark.read.text(f"{root.rstrip('/')}/_versions", wholetext=True)
-                .collect()]
-        docs.sort(key=lambda d: d["step"])
-        if not docs:
-            raise ValueError(f"no versions recorded below {root}")
-        history = [Step(d["name"], tuple(d["paths"]), T.StructType.fromJson(json.loads(d["schema"])), d["rows"])
-                   for d in docs]
-        return cls(spark, root, history[-1].schema, history[-1].paths, history)
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Store rows that several steps read, beside the table, and read them back. No version holds them."""
+        path = self._next_path(name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def commit(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the next version (a new folder) and make it current."""
@@ -143,8 +117,8 @@ class SnapshotTable:
     def apply_by_part(self, name: str, change, hits, added: DataFrame | None = None) -> DataFrame:
         """Apply a row-local change part by part and make the result the next version.
 
-        ``change(part) -> part`` must map every row on its own (an update, a delete, a merge against a
-        broadcast source). A part in which ``hits(part)`` finds no row is carried over as it is, so only the
+        ``change(part) -> part`` must map every row on its own (an update, a delete, a merge with a
+        source). A part in which ``hits(part)`` finds no row is carried over as it is, so only the
         parts holding affected rows are rewritten, each to a new folder; ``added`` rows, if there are any,
         become one more new part. Columns the change adds join the schema and read as NULL from carried-over
         parts. Nothing is recorded until every write has succeeded, so a failure leaves the current version.

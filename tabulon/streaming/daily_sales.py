@@ -35,10 +35,13 @@ SALES_SCHEMA = T.StructType([
 CSV_OPTIONS = {"sep": ";", "header": "false", "dateFormat": "yyyy-MM-dd", "mode": "FAILFAST"}
 
 
-def read_sales_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Order lines from the CSV files arriving at ``source`` (a folder or glob), under the declared schema."""
-    return (spark.readStream.schema(SALES_SCHEMA).options(**CSV_OPTIONS)
-            .option("maxFilesPerTrigger", files_per_batch).csv(source))
+def read_sales_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Order lines from the CSV files arriving at ``source`` (a folder or glob), under the declared schema.
+
+    A micro-batch takes all files that have arrived, or ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(SALES_SCHEMA).options(**CSV_OPTIONS)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).csv(source)
 
 
 def _trigger(writer, available_now: bool):
@@ -65,7 +68,7 @@ def _start(spark: SparkSession, writer, state_partitions: int | None) -> Streami
 
 
 def start_daily_sales(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
-                      available_now: bool = False, files_per_batch: int = 1,
+                      available_now: bool = False, files_per_batch: int | None = None,
                       state_partitions: int | None = None) -> StreamingQuery:
     """Start the running per-day totals; every micro-batch appends the changed days to ``out_dir``.
 
@@ -91,7 +94,7 @@ def read_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_leaderboard(spark: SparkSession, source: str, checkpoint: str, table_name: str, k: int = 8,
-                      available_now: bool = False, files_per_batch: int = 1,
+                      available_now: bool = False, files_per_batch: int | None = None,
                       state_partitions: int | None = None) -> StreamingQuery:
     """Start the live board of the k best days, re-ranked after every micro-batch, published as
     ``table_name``."""

@@ -8,11 +8,7 @@ from tabulon.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8, app_name="tabulon-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tabulon-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    session = build_session("local[8]", shuffle_partitions=8, app_name="tabulon-tests", checkpoint_dir=tempfile.mkdtemp(prefix="tabulon-tests-"))
     yield session
     session.stop()
 

@@ -1,5 +1,5 @@
-"""Extension points checked against the built-in path: vectorized distance and word-cleaning UDFs, the MLlib
-line and the storage comparison."""
+"""Extension points checked against the built-in path: the vectorized distance, the MLlib line and the storage
+comparison."""
 
 import os
 
@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulon.functions.geo import haversine_km, haversine_km_vectorized
-from tabulon.functions.text import clean_words, clean_words_vectorized
 from tabulon.operators.regression import fit_line, fit_linear_model
 from tabulon.plans.incidents import run_storage_comparison
 from tabulon.plans.regression import complete_rows
@@ -42,14 +41,3 @@ def test_storage_comparison_counts_both_copies(spark, data_root):
     assert set(got) == {"csv", "parquet"}
     assert got["csv"].rows == got["parquet"].rows == n
     assert got["csv"].bytes > got["parquet"].bytes > 0
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_vectorized_word_cleaning_equals_column_expression(spark, data_root, folder):
-    articles = table(spark, os.path.join(data_root, folder), "articles")
-    text = F.col("revision.text._VALUE")
-    udf = clean_words_vectorized()
-    rows = articles.select("id", clean_words(text).alias("a"), udf(text).alias("b")).collect()
-    assert rows
-    for r in rows:
-        assert list(r.a) == list(r.b), r.id

@@ -16,15 +16,14 @@ def _rows(df, order="k"):
     return [tuple(r) for r in df.orderBy(F.col(order).asc_nulls_first()).collect()]
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [1000, 0])
-def test_upsert_updates_inserts_and_is_idempotent(spark, max_broadcast_rows):
+def test_upsert_updates_inserts_and_is_idempotent(spark):
     target = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), (None, 3, "z")], "k string, v int, w string")
     source = spark.createDataFrame([("b", None), ("c", 5), (None, 6)], "k string, v int")
-    once = upsert(target, source, ["k"], max_broadcast_rows)
+    once = upsert(target, source, ["k"])
     assert once.columns == ["k", "v", "w"]
     want = [(None, 3, "z"), (None, 6, None), ("a", 1, "x"), ("b", None, "y"), ("c", 5, None)]
     assert sorted(_rows(once), key=repr) == sorted(want, key=repr)
-    twice = upsert(once, source.filter(F.col("k").isNotNull()), ["k"], max_broadcast_rows)
+    twice = upsert(once, source.filter(F.col("k").isNotNull()), ["k"])
     assert sorted(_rows(twice), key=repr) == sorted(want, key=repr)
 
 
@@ -118,7 +117,7 @@ def test_apply_by_part_rewrites_only_touched_parts(spark):
     t.commit(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), "start")
     t.append(spark.createDataFrame([("c", 3)], "k string, v int"), "more")
     source = spark.createDataFrame([("c", 30, "new"), ("d", 4, None)], "k string, v int, note string")
-    keys = F.broadcast(source.select("k"))
+    keys = source.select("k")
     t.apply_by_part("merge", lambda part: update_matched(part, source, ["k"]),
                     hits=lambda part: part.join(keys, "k", "left_semi"),
                     added=unmatched_source(t.read(), source, ["k"]))
@@ -130,14 +129,3 @@ def test_apply_by_part_rewrites_only_touched_parts(spark):
         t.apply_by_part("broken", lambda part: part.withColumn("v", F.raise_error(F.lit("boom"))),
                         hits=lambda part: part)
     assert t.parts == before and t.read().count() == 4
-
-
-def test_snapshot_table_reopens_from_its_manifests(spark):
-    root = fresh_dir(spark, "snap-reopen")
-    t = SnapshotTable(spark, root)
-    t.commit(spark.createDataFrame([("a", 1)], "k string, v int"), "start")
-    t.append(spark.createDataFrame([("b", "x")], "k string, extra string"), "evolved", evolve=True)
-    again = SnapshotTable.open(spark, root)
-    assert [s.name for s in again.history] == ["start", "evolved"]
-    assert again.parts == t.parts and again.schema == t.schema
-    assert _rows(again.read()) == _rows(t.read()) and again.version(0).count() == 1
