@@ -23,7 +23,7 @@ from tabulon.sources.tables import table
 PREFIXES = (3, 4, 5)
 REJECT_AT = 0.7
 #: Most texts that a model is fitted on.
-MOST_POSITIVES, MOST_UNLABELLED = 3_000, 9_000
+MOST_POSITIVES, MOST_UNLABELLED = 2_000, 6_000
 
 
 @dataclass
@@ -77,10 +77,8 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     if not positive or not unlabelled:
         return Model(np.zeros(0, np.int64), np.zeros(0), -10.0)
     kept = informative_features(positive, unlabelled)
-    texts = positive + unlabelled
-    rows, features = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
-    known = np.isin(features, kept)
-    rows, columns = rows[known], np.searchsorted(kept, features[known])
+    texts = [np.flatnonzero(np.isin(kept, text, assume_unique=True)) for text in positive + unlabelled]
+    rows, columns = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
     is_positive = np.arange(len(texts)) < len(positive)
     model = np.append(np.zeros(len(kept)), np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(model), np.zeros_like(model)
@@ -95,7 +93,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         gradient = np.append(np.bincount(columns, slope[rows], len(kept)), slope.sum()) + decay * model
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         model -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return Model(kept, model[:-1], float(model[-1]))
+    return Model(kept.astype(np.int64), model[:-1], float(model[-1]))
 
 
 def score_texts(texts: list, model: Model) -> np.ndarray:
@@ -148,7 +146,7 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None,
         .mapInArrow(_distinct_features, "positive boolean, features array<int>").toArrow()
     )
     kinds = sample.column("positive").to_pylist()
-    texts = [np.array(x.values).view(np.uint32).astype(np.int64) for x in sample.column("features")]
+    texts = [x.values.to_numpy().view(np.uint32) for x in sample.column("features")]
     return fit([t for t, k in zip(texts, kinds, strict=True) if k], [t for t, k in zip(texts, kinds, strict=True) if not k],
                min(max(share, 1e-3), 0.999))
 
