@@ -199,17 +199,20 @@ def group_pairs(sets: DataFrame, percent: int) -> DataFrame:
     near = firsts.join(columns, "token").where((F.col("group_id") != F.col("other")) & (size >= F.col("least_size")))
     near = near.select("set_id", "n_shingles", "other").distinct()
     matrix = sets.groupBy(F.col("group_id").alias("other")).agg(
-        F.array(*(F.bit_or(F.col("bits")[i]) for i in range(BITS // 64))).alias("group_bits"))
-    opened = (
+        F.array(*(F.bit_or(F.col("bits")[i]) for i in range(BITS // 64))).alias("group_bits"),
+        F.count("*").alias("members"), F.min("set_id").alias("member"), F.min("n_shingles").alias("member_size"))
+    opened = stored(
         near.join(sets.select("set_id", "bits"), "set_id").join(matrix, "other")
-        .where(size - missing(F.col("bits"), F.col("group_bits")) >= least).select("set_id", "other")
-    )
+        .where(size - missing(F.col("bits"), F.col("group_bits")) >= least)
+        .select("set_id", "n_shingles", "other", "members", "member", "member_size"), "opened-groups")
     members = firsts.where("at < short").select(
-        F.col("set_id").alias("b"), F.col("n_shingles").alias("b_size"), F.col("group_id").alias("other"), "token")
+        F.col("set_id").alias("member"), F.col("n_shingles").alias("member_size"), F.col("group_id").alias("other"), "token")
+    of_several = opened.where("members > 1").select("set_id", "other").join(firsts, "set_id").join(members, ["other", "token"])
+    pairs = opened.where("members = 1").select("set_id", "n_shingles", "member", "member_size").unionAll(
+        of_several.select("set_id", "n_shingles", "member", "member_size"))
     return (
-        opened.join(firsts, "set_id").join(members, ["other", "token"])
-        .where((size >= F.col("b_size")) & (F.col("b_size") * 100 >= size * percent))
-        .select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct()
+        pairs.where((size >= F.col("member_size")) & (F.col("member_size") * 100 >= size * percent))
+        .select(F.greatest("set_id", "member").alias("a"), F.least("set_id", "member").alias("b")).distinct()
     )
 
 
