@@ -7,7 +7,7 @@ little as possible. Players are always identified by id, never by name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.operators.relational import arg_best, count_with_zeros, top_n_per_group
@@ -91,26 +91,42 @@ def multi_competition_players(events: DataFrame, players: DataFrame, season: str
             .select("player_id", "player", "birthArea", "competition1", "matches1", "competition2", "matches2"))
 
 
-def match_results(events: DataFrame, season: str = "2017-2018") -> DataFrame:
-    """Score and winner (NULL on a draw) of every match of the season, in one aggregate without joins.
+def match_results(events: DataFrame, season: str | None = "2017-2018") -> DataFrame:
+    """Score and winner (NULL on a draw) of every match of one season, or of all.
 
-    'Goal' counts for the event's team and 'Own goal' for the other side; save attempts are ignored.
+    'Goal' counts for the event's team and 'Own goal' for the other side; save attempts are ignored. Only the few
+    events with such a tag are freed of repeats; what names a match is the same in all of its events.
     """
-    ev = season_events(events, season, ["matchId", "competition", "homeTeam", "awayTeam", "eventTeam", "event", "tags"])
-    live = F.col("event") != "Save attempt"
-    home = F.col("eventTeam") == F.col("homeTeam")
-    away = F.col("eventTeam") == F.col("awayTeam")
-
-    def goals_for(side: Column, other: Column) -> Column:
-        return (F.count_if(live & has_tag("Goal") & side) + F.count_if(live & has_tag("Own goal") & other))
-
-    res = (ev.groupBy("matchId")
-           .agg(F.min("competition").alias("competition"), F.min("homeTeam").alias("homeTeam"),
-                F.min("awayTeam").alias("awayTeam"),
-                goals_for(home, away).alias("home_goals"), goals_for(away, home).alias("away_goals")))
+    ev = events if season is None else events.filter(F.col("season") == season)
+    home, away = F.col("eventTeam") == F.col("homeTeam"), F.col("eventTeam") == F.col("awayTeam")
+    goal, own_goal = has_tag("Goal"), has_tag("Own goal")
+    goals = (
+        ev.filter((F.col("event") != "Save attempt") & (goal | own_goal))
+        .select("eventId", "matchId", ((goal & home).cast("long") + (own_goal & away).cast("long")).alias("home"),
+                ((goal & away).cast("long") + (own_goal & home).cast("long")).alias("away"))
+        .dropDuplicates(["eventId"]).groupBy("matchId").agg(F.sum("home").alias("home"), F.sum("away").alias("away"))
+    )
+    matches = ev.groupBy("matchId").agg(*[F.min(c).alias(c) for c in ("season", "competition", "homeTeam", "awayTeam")])
+    res = matches.join(goals, "matchId", "left").withColumns({
+        "home_goals": F.coalesce("home", F.lit(0)).cast("long"), "away_goals": F.coalesce("away", F.lit(0)).cast("long")})
     winner = (F.when(F.col("home_goals") > F.col("away_goals"), F.col("homeTeam"))
               .when(F.col("away_goals") > F.col("home_goals"), F.col("awayTeam")))
-    return res.withColumn("winner", winner)
+    columns = ["matchId", "competition", "homeTeam", "awayTeam", "home_goals", "away_goals", winner.alias("winner")]
+    return res.select(*columns, *(["season"] if season is None else []))
+
+
+def league_table(results: DataFrame) -> DataFrame:
+    """Standings of every season and competition from match results: three points for a win, one for a draw."""
+    sides = [results.select("season", "competition", F.col(team).alias("team"), F.col("winner"), F.col(own).alias("own"), F.col(other).alias("other"))
+             for team, own, other in (("homeTeam", "home_goals", "away_goals"), ("awayTeam", "away_goals", "home_goals"))]
+    won, drawn = F.count_if(F.col("winner") == F.col("team")), F.count_if(F.col("winner").isNull())
+    teams = sides[0].unionAll(sides[1]).groupBy("season", "competition", "team").agg(
+        F.count("*").alias("played"), won.alias("won"), drawn.alias("drawn"), (F.count("*") - won - drawn).alias("lost"),
+        F.sum("own").alias("goals_for"), F.sum("other").alias("goals_against"), (3 * won + drawn).alias("points"))
+    order = Window.partitionBy("season", "competition").orderBy(
+        F.desc("points"), (F.col("goals_for") - F.col("goals_against")).desc(), F.desc("goals_for"), "team")
+    return teams.select("season", "competition", F.row_number().over(order).alias("rank"), "team", "played", "won", "drawn", "lost",
+                        "goals_for", "goals_against", "points")
 
 
 def team_wins(results: DataFrame) -> DataFrame:
@@ -144,6 +160,10 @@ def _tables(spark: SparkSession, base_dir: str):
     return table(spark, base_dir, "match_events"), table(spark, base_dir, "players")
 
 
+def run_league_table(spark, base_dir):
+    return league_table(match_results(table(spark, base_dir, "match_events"), season=None))
+
+
 def run_top_scorers(spark, base_dir):
     return top_scorers(*_tables(spark, base_dir))
 
@@ -231,3 +251,17 @@ e AS (SELECT eventPlayerId AS player_id, count(DISTINCT eventId) AS events FROM
 SELECT coalesce(n.player_id, e.player_id) AS player_id, n.player, n.player_id IS NOT NULL AS in_roster,
   CAST(coalesce(e.events, 0) AS BIGINT) AS events
 FROM names n FULL JOIN e ON n.player_id = e.player_id"""
+
+LEAGUE_TABLE_SQL = """WITH ev AS (SELECT DISTINCT ON (eventId) * FROM match_events),
+g AS (SELECT season, competition, matchId, min(homeTeam) AS h, min(awayTeam) AS a,
+  count(*) FILTER (WHERE event <> 'Save attempt' AND list_contains(tags, 'Goal') AND eventTeam = homeTeam)
+  + count(*) FILTER (WHERE event <> 'Save attempt' AND list_contains(tags, 'Own goal') AND eventTeam = awayTeam) AS hg,
+  count(*) FILTER (WHERE event <> 'Save attempt' AND list_contains(tags, 'Goal') AND eventTeam = awayTeam)
+  + count(*) FILTER (WHERE event <> 'Save attempt' AND list_contains(tags, 'Own goal') AND eventTeam = homeTeam) AS ag
+  FROM ev GROUP BY 1, 2, 3),
+t AS (SELECT season, competition, h AS team, hg AS f, ag AS c FROM g UNION ALL SELECT season, competition, a, ag, hg FROM g),
+s AS (SELECT season, competition, team, count(*) AS played, count(*) FILTER (WHERE f > c) AS won, count(*) FILTER (WHERE f = c) AS drawn,
+  count(*) FILTER (WHERE f < c) AS lost, sum(f)::BIGINT AS goals_for, sum(c)::BIGINT AS goals_against FROM t GROUP BY 1, 2, 3)
+SELECT season, competition, row_number() OVER (PARTITION BY season, competition ORDER BY 3 * won + drawn DESC,
+  goals_for - goals_against DESC, goals_for DESC, team)::INTEGER AS rank, team, played, won, drawn, lost, goals_for, goals_against,
+  3 * won + drawn AS points FROM s"""

@@ -5,7 +5,7 @@ The per-day aggregation here is shared with the streaming job, so batch and stre
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.operators.relational import top_k
@@ -50,6 +50,30 @@ def count_cube_fold(lines: DataFrame, col: str = "productCount") -> DataFrame:
             .agg(F.sum(x * x * x).alias("sum_of_cubes"), F.min(x * x - 34 * x + 325).alias("quadratic_min")))
 
 
+def monthly_sales(lines: DataFrame) -> DataFrame:
+    """Per calendar month and category the exact sales value, and its change from the month before.
+
+    The change is NULL where the category has no row in the month before or either value is NULL.
+    """
+    months = (lines.groupBy(F.trunc("orderDate", "month").alias("first_day"), "productCategory")
+              .agg(F.round(F.sum(line_value()), 2).alias("total")))
+    earlier = Window.partitionBy("productCategory").orderBy("first_day")
+    follows = F.lag("first_day").over(earlier) == F.add_months("first_day", -1)
+    change = F.when(follows, F.col("total") - F.lag("total").over(earlier))
+    return months.select(F.date_format("first_day", "yyyy-MM").alias("month"), "productCategory",
+                         F.col("total").cast("double").alias("totalSales"), change.cast("double").alias("change"))
+
+
+def publish_monthly_sales(spark: SparkSession, lines: DataFrame, name: str = "monthly_sales") -> DataFrame:
+    """Make the monthly report available to SQL text under ``name`` and return it from there."""
+    monthly_sales(lines).createOrReplaceTempView(name)
+    return spark.sql(f"SELECT month, productCategory, totalSales, change FROM {name}")
+
+
+def run_monthly_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return publish_monthly_sales(spark, table(spark, base_dir, "store_sales"))
+
+
 def run_best_sales_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return best_sales_days(table(spark, base_dir, "store_sales"))
 
@@ -68,3 +92,8 @@ BEST_SALES_DAYS_SQL = """SELECT CAST(row_number() OVER (ORDER BY totalSales DESC
 COUNT_CUBE_FOLD_SQL = """SELECT sum(productCount::BIGINT * productCount * productCount)::BIGINT AS sum_of_cubes,
   min(productCount::BIGINT * productCount - 34 * productCount + 325)::BIGINT AS quadratic_min
 FROM store_sales WHERE productCount IS NOT NULL"""
+
+MONTHLY_SALES_REPORT_SQL = """WITH m AS (SELECT date_trunc('month', orderDate)::DATE AS d, productCategory,
+  round(sum(productPrice::DECIMAL(28,8) * productCount), 2) AS total FROM store_sales GROUP BY 1, 2)
+SELECT strftime(m.d, '%Y-%m') AS month, m.productCategory, m.total::DOUBLE AS totalSales, (m.total - p.total)::DOUBLE AS change
+FROM m LEFT JOIN m p ON p.productCategory = m.productCategory AND p.d = m.d - INTERVAL 1 MONTH"""

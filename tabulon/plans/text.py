@@ -17,6 +17,16 @@ from tabulon.sources.tables import table
 DIGITS = "0123456789"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-empty line of the text files below ``folder``.
+
+    Only the newline character ends a line; everything else, carriage returns included, is kept. Large files are
+    read by several tasks.
+    """
+    rows = spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n")
+    return rows.filter(F.col("value") != "").select(F.col("value").alias("line"))
+
+
 def article_texts(pages: DataFrame) -> DataFrame:
     """The text of every page row (repeats included) that has one, as column ``text``."""
     return pages.select(F.col("revision.text._VALUE").alias("text")).filter(F.col("text").isNotNull())
@@ -96,6 +106,9 @@ def run_approx_distinct_words(spark, base_dir):
 
 
 # DuckDB statements of the same results, used by the tests.
+LINES_SQL = """SELECT line FROM (SELECT unnest(string_split(revision.text._VALUE, chr(10))) AS line FROM articles
+  WHERE revision.text._VALUE IS NOT NULL) WHERE line <> ''"""
+
 RAW_WORDS_SQL = r"""WITH l AS (
   SELECT unnest(string_split(revision.text._VALUE, chr(10))) AS line FROM articles
   WHERE revision.text._VALUE IS NOT NULL),
