@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.words import NON_ALPHANUMERIC, chunks, hash_words, rolling_hashes
+from tabulon.llm.words import NON_ALPHANUMERIC, hash_words, rolling_hashes, slices
 from tabulon.sources.tables import table
 
 LEAST_RUN = 5
@@ -116,10 +116,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_run: int = LEAST_RUN
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             known = shared.value
             for batch in batches:
-                ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+                ids = batch.column(0).to_pylist()
                 rows = []
-                for a, b in chunks(texts):
-                    for text, item, tiles in known.leaks(texts[a:b]):
+                for a, _, texts in slices(batch.column(1)):
+                    for text, item, tiles in known.leaks(texts):
                         size, covered = int(known.sizes[item]), sum(t[2] for t in tiles)
                         rows.append((ids[a + text], known.ids[item], size, covered, covered / size,
                                      [dict(zip(("doc_word", "item_word", "words"), t, strict=True)) for t in tiles]))
@@ -146,10 +146,9 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_run: int = LEAST_RUN
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = batch.column(at).to_pylist()
-                clean = np.ones(len(texts), bool)
-                for a, b in chunks(texts):
-                    clean[[a + text for text, _, _ in shared.value.leaks(texts[a:b])]] = False
+                clean = np.ones(len(batch), bool)
+                for a, b, texts in slices(batch.column(at)):
+                    clean[[a + text for text, _, _ in shared.value.leaks(texts)]] = False
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)

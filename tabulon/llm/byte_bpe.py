@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.llm.words import chunks
+from tabulon.llm.words import slices
 from tabulon.sources.tables import table
 
 ENCODED_SCHEMA = "doc_id long, ids array<int>, piece_starts array<int>"
@@ -225,9 +225,8 @@ def _coder(shared: Broadcast, key: str) -> ByteBpe:
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
     for batch in batches:
-        texts = [t or "" for t in batch.column(1).to_pylist()]
-        for a, b in chunks(texts):
-            yield batch.column(0).slice(a, b - a), texts[a:b]
+        for a, b, texts in slices(batch.column(1)):
+            yield batch.column(0).slice(a, b - a), [t or "" for t in texts]
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

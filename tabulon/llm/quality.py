@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.words import WHITE_SPACE, chunks, hash_words
+from tabulon.llm.words import WHITE_SPACE, hash_words, slices
 from tabulon.sources.tables import table
 
 BUCKETS = 1024
@@ -133,9 +133,8 @@ def grade_documents(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in chunks(texts):
-                above = chances_above(texts[a:b], known)
+            for a, b, texts in slices(batch.column(1)):
+                above = chances_above(texts, known)
                 expected = known.grades[0] + above @ np.diff(known.grades)
                 tail = above[:, 0] if above.shape[1] else np.ones(b - a)
                 yield pa.RecordBatch.from_arrays(

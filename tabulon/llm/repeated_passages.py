@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabulon.llm.components import stored
 from tabulon.llm.similar_documents import place_flags, rows_by_flag
-from tabulon.llm.words import NON_ALPHANUMERIC, chunks, hash_words, mix
+from tabulon.llm.words import NON_ALPHANUMERIC, hash_words, mix, slices
 from tabulon.sources.tables import table
 
 #: Words that a removed stretch must hold, counted in units of ``UNIT_WORDS`` or more. Shorter units repeat by
@@ -71,12 +71,11 @@ def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in chunks(texts):
-                hashes, starts, sizes = (list(x) for x in zip(*cut_units(texts[a:b]), strict=True))
+            for a, b, texts in slices(batch.column(1)):
+                hashes, starts, sizes = (list(x) for x in zip(*cut_units(texts), strict=True))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a),
-                    pa.array([len(t or "") for t in texts[a:b]], pa.int32()), pa.array(hashes, pa.list_(pa.int64())),
+                    pa.array([len(t or "") for t in texts], pa.int32()), pa.array(hashes, pa.list_(pa.int64())),
                     pa.array(starts, pa.list_(pa.int32())), pa.array(sizes, pa.list_(pa.int32())),
                 ], ["doc_id", "text_hash", "n_chars", "hashes", "starts", "sizes"])
 

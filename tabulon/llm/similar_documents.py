@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.components import connected_components, stored
-from tabulon.llm.words import chunks, hash_words, mix, shingle_sets
+from tabulon.llm.words import hash_words, mix, shingle_sets, slices
 from tabulon.sources.tables import table
 
 WORDS = 5
@@ -60,9 +60,8 @@ def describe_sets(docs: DataFrame, probe_percent: int = PROBE_PERCENT) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in chunks(texts):
-                sets = shingle_sets(hash_words(texts[a:b]), WORDS)
+            for a, b, texts in slices(batch.column(1)):
+                sets = shingle_sets(hash_words(texts), WORDS)
                 probes = [_as_long(s[:-(-len(s) * probe_percent // 100)]) for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
@@ -121,9 +120,8 @@ def full_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for a, b in chunks(texts):
-                found = [s for s in shingle_sets(hash_words(texts[a:b]), WORDS) if len(s)]
+            for a, b, texts in slices(batch.column(0)):
+                found = [s for s in shingle_sets(hash_words(texts), WORDS) if len(s)]
                 lows = [[int(_as_long(mix(s ^ np.uint64(r + 1)).min(keepdims=True))[0]) for r in range(LEADER_ROUNDS)] for s in found]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([set_id(s) for s in found], pa.int64()), pa.array(map(_as_long, found), pa.list_(pa.int64())),

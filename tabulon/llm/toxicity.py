@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.words import NON_ALPHANUMERIC, chunks, hash_words, mix
+from tabulon.llm.words import NON_ALPHANUMERIC, hash_words, mix, slices
 from tabulon.sources.tables import table
 
 PREFIXES = (3, 4, 5)
@@ -109,9 +109,8 @@ def score_texts(texts: list, model: Model) -> np.ndarray:
 
 def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column(1).to_pylist()
-        for a, b in chunks(texts):
-            owners, features = word_features(texts[a:b])
+        for a, b, texts in slices(batch.column(1)):
+            owners, features = word_features(texts)
             pairs = np.unique((owners << 32) + features)
             cuts = np.searchsorted(pairs >> 32, np.arange(b - a + 1)).astype(np.int32)
             kept = (pairs & 0xFFFFFFFF).astype(np.uint32).view(np.int32)
@@ -157,10 +156,9 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in chunks(texts):
+            for a, b, texts in slices(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(score_texts(texts[a:b], shared.value), pa.float64())],
+                    [batch.column(0).slice(a, b - a), pa.array(score_texts(texts, shared.value), pa.float64())],
                     ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
@@ -172,9 +170,8 @@ def drop_toxic(docs: DataFrame, model: Model, reject_at: float = REJECT_AT) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(at).to_pylist()
-            for a, b in chunks(texts):
-                yield batch.slice(a, b - a).filter(pa.array(score_texts(texts[a:b], shared.value) < reject_at))
+            for a, b, texts in slices(batch.column(at)):
+                yield batch.slice(a, b - a).filter(pa.array(score_texts(texts, shared.value) < reject_at))
 
     return docs.mapInArrow(run, docs.schema)
 

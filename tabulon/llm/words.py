@@ -11,12 +11,14 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes that end a word: white space, or everything but ASCII letters, digits and non-ASCII characters.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NON_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
-CHUNK_CHARS = 1_000_000
+SLICE_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -41,17 +43,20 @@ class Words:
         return _between(self.sums, self.starts, np.minimum(self.ends, self.starts + size))
 
 
-def chunks(texts: list, most_chars: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
-    """Cut a list of texts into ranges of about ``most_chars`` characters; a longer text gets a range alone."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        length = len(text or "")
-        if i > start and size + length > most_chars:
-            yield start, i
-            start, size = i, 0
-        size += length
-    if start < len(texts):
-        yield start, len(texts)
+def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, list]]:
+    """A column of texts in ranges of about ``most_bytes``: start, end and the texts as Python strings.
+
+    Only one range is held as strings at a time. A longer text gets a range alone.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > most_bytes:
+            yield start, i, texts.slice(start, i - start).to_pylist()
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield start, len(sizes), texts.slice(start).to_pylist()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
