@@ -3,10 +3,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabulon.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, chunks, hash_words, shingle_sets
+from tabulon.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, hash_words, shingle_sets, slices
 
 TEXTS = st.lists(st.one_of(st.none(), st.text(alphabet="aAbB é漢,.\n\t1", max_size=40)), min_size=1, max_size=8)
 
@@ -32,7 +33,7 @@ def test_shingles_are_distinct_and_short_texts_have_one():
     assert (sets[0] == sets[1]).all() and sets[2][0] != sets[3][0]
 
 
-def test_chunks_cover_all_texts_and_leave_a_long_one_alone():
+def test_slices_cover_all_texts_and_leave_a_long_one_alone():
     texts = ["a" * 5, None, "b" * 50, "c", ""]
-    assert list(chunks(texts, 10)) == [(0, 2), (2, 3), (3, 5)]
-    assert list(chunks([], 10)) == []
+    assert list(slices(pa.array(texts), 10)) == [(0, 2, texts[:2]), (2, 3, texts[2:3]), (3, 5, texts[3:])]
+    assert list(slices(pa.array([], pa.string()), 10)) == []
