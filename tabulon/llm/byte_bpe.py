@@ -53,7 +53,7 @@ BEGINS = {LETTER: LETTERS, NUMBER: NUMBERS, OTHER: OTHERS, SPACE: SPACES, LAST_B
           SHORT: ONE_LETTER, LONG: TWO_LETTERS, END: CLOSED}
 
 BLOCK = 256
-CACHE_PIECES = 500_000
+CACHE_PIECES = 100_000
 
 
 @lru_cache(maxsize=1)
