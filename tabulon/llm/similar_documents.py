@@ -72,6 +72,16 @@ def describe_sets(docs: DataFrame, probe_percent: int = PROBE_PERCENT) -> DataFr
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long, probe array<long>")
 
 
+def most_private(size: Column, percent: int, probe_percent: int = PROBE_PERCENT) -> Column:
+    """The most first hashes that a set of this size can seem to have for itself although it links with another.
+
+    It may lack as many shingles as the threshold allows. Or the other set is larger, and its own shingles push shared
+    ones out of its first hashes: most of all where it holds the whole smaller set and is as large as the threshold allows.
+    """
+    pushed_out = F.floor((F.ceil(size * probe_percent / 100) * percent + size * (100 - probe_percent - percent)) / percent)
+    return F.greatest(size - needed(size, percent), pushed_out)
+
+
 def possible_sets(described: DataFrame, percent: int) -> DataFrame:
     """Sets that enough other sets share shingles with, judged by their first hashes.
 
@@ -85,7 +95,7 @@ def possible_sets(described: DataFrame, percent: int) -> DataFrame:
     sets = described.where("set_id is not null").groupBy("set_id").agg(
         F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("doc_id", F.lit(-1))).alias("holder"))
     return sets.join(private, "set_id", "left").where(
-        F.coalesce("private", F.lit(0)) <= F.col("n_shingles") - needed(F.col("n_shingles"), percent)
+        F.coalesce("private", F.lit(0)) <= most_private(F.col("n_shingles"), percent)
     ).select("set_id", "n_shingles", "holder", (F.coalesce("private", F.lit(0)) / F.col("n_shingles")).alias("own_share"))
 
 

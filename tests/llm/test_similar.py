@@ -57,6 +57,18 @@ def test_groups_equal_brute_force(spark):
     assert group_similar(docs.limit(0)).count() == 0
 
 
+def test_short_texts_link_with_longer_copies(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(0, 400, 2):  # 7 shingles, and the same text with two words more: 9
+        words = [f"w{rng.randrange(10**9)}" for _ in range(13)]
+        rows += [(i, " ".join(words[:11])), (i + 1, " ".join(words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in group_similar(docs).collect()} == {i: i - i % 2 for i, _ in rows}
+    halves = docs.where("doc_id % 2 = 0").unionAll(docs.where("doc_id % 2 = 1").selectExpr("doc_id", "concat(text, ' a b c d e')"))
+    assert {r.doc_id: r.component_id for r in group_similar(halves, 50).collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(30, 16))
