@@ -1,8 +1,9 @@
 """Passages that occur more than once in a corpus, removed everywhere but at their first place.
 
-Texts are cut into short units: lines and the sentences in them. A unit is known by the hash of its words, so
-case, spacing and punctuation don't count. Hashes are grouped over the whole corpus, the earliest unit of each
-stays, and stretches of later ones are removed if they are long enough to be more than a common phrase.
+Texts are cut into lines, and these into short units, mostly sentences. Both are known by the hash of their words,
+so case, spacing and punctuation don't count. Hashes are grouped over the whole corpus and the earliest place of each
+stays. Later ones of a whole line are removed, however short, and with them repeated paragraphs and texts. Stretches
+of other repeated units are removed if they are long enough to be more than a common phrase.
 """
 
 from __future__ import annotations
@@ -19,16 +20,15 @@ from tabulon.llm.similar_documents import place_flags, rows_by_flag
 from tabulon.llm.words import NON_ALPHANUMERIC, hash_words, mix, slices
 from tabulon.sources.tables import table
 
-#: Words that a removed stretch must hold, counted in units of ``UNIT_WORDS`` or more. Shorter units repeat by
-#: chance and only connect longer ones.
+#: Words that a removed stretch must hold where it is not made of whole repeated lines.
 LEAST_WORDS = 30
-UNIT_WORDS = 4
 
 SPANS = "array<struct<start:int,end:int,first_doc_id:bigint>>"
 
 
-def cut_units(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hash, start in characters and number of words of the units of each text.
+def cut_units(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of the units and then of the lines of each text, start in characters and number of words of its units,
+    and the first unit of each line. The first unit takes in what stands before it.
 
     A unit begins with the first word of a line and with a capitalised word that follows one that is not. So it is
     a sentence, mostly, and a passage that was pasted into a sentence still gets units of its own.
@@ -38,62 +38,89 @@ def cut_units(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
     lines = np.cumsum(data == ord("\n"))
     first, second = data[words.starts], data[np.minimum(words.starts + 1, len(data) - 1)]
     capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-    opens = capital.copy()
-    opens[1:] = (capital[1:] & ~capital[:-1]) | (lines[words.starts[1:]] != lines[words.starts[:-1]])
-    opens[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
-    begins = np.flatnonzero(opens)
-    place = np.arange(len(words.hashes), dtype=np.uint64)
+    new_line = np.ones(len(words.hashes), bool)
+    new_line[1:] = lines[words.starts[1:]] != lines[words.starts[:-1]]
+    new_line[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
+    opens = new_line.copy()
+    opens[1:] |= capital[1:] & ~capital[:-1]
+    begins, line_begins = np.flatnonzero(opens), np.flatnonzero(new_line)
     sizes = np.diff(np.append(begins, len(words.hashes)))
-    inside = place - np.repeat(begins, sizes).astype(np.uint64)
-    hashes = mix(np.add.reduceat(mix(words.hashes + inside), begins)) if len(begins) else words.hashes
+    hashes, line_hashes = _hash_parts(words.hashes, begins), mix(~_hash_parts(words.hashes, line_begins))
+    line_units = np.searchsorted(begins, line_begins)
     characters = np.cumsum((data & 0xC0) != 0x80)
-    bounds = np.searchsorted(begins, words.bounds)
+    bounds, line_bounds = np.searchsorted(begins, words.bounds), np.searchsorted(line_begins, words.bounds)
     for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
         starts = characters[words.starts[begins[a:b]]] - characters[words.text_starts[i]]
-        yield hashes[a:b].view(np.int64), starts.astype(np.int32), sizes[a:b].astype(np.int32)
+        starts[:1] = 0
+        c, d = line_bounds[i:i + 2]
+        yield (np.concatenate([hashes[a:b], line_hashes[c:d]]).view(np.int64), starts.astype(np.int32), sizes[a:b].astype(np.int32),
+               (line_units[c:d] - a).astype(np.int32))
 
 
-def long_stretches(sizes: np.ndarray, repeated: np.ndarray, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int]]:
-    """First unit and the one after the last of each stretch of repeated units that holds enough words."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]])))
-    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-        if sizes[a:b][sizes[a:b] >= UNIT_WORDS].sum() >= least_words:
-            yield a, b
+def _hash_parts(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """One hash for the words from each begin to the next."""
+    if not len(begins):
+        return hashes
+    inside = np.arange(len(hashes)) - np.repeat(begins, np.diff(np.append(begins, len(hashes))))
+    return mix(np.add.reduceat(mix(hashes + inside.astype(np.uint64)), begins))
+
+
+def _stretches(flags: np.ndarray) -> list[tuple[int, int]]:
+    """First place and the one after the last of each run of set flags."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))).tolist()
+    return list(zip(edges[::2], edges[1::2], strict=True))
+
+
+def removed_stretches(sizes: np.ndarray, lines: np.ndarray, repeated: np.ndarray, least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
+    """First unit and the one after the last of each stretch to remove.
+
+    ``repeated`` has a flag for each unit and then for each line. Repeated lines go, and stretches of repeated units
+    that hold enough words.
+    """
+    units = repeated[:len(sizes)]
+    gone = np.repeat(repeated[len(sizes):], np.diff(np.append(lines, len(sizes))))
+    for a, b in _stretches(units):
+        if sizes[a:b].sum() >= least_words:
+            gone[a:b] = True
+    return _stretches(gone)
 
 
 def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """doc_id, text_hash and ``removed`` of each document that repeats earlier text.
 
     ``removed`` has the start and end of each stretch in code points of the original text and the document that
-    holds its first unit's earliest place. Documents rank by doc_id, nulls first. Rows with the same doc_id and
-    text count as one document. Null and empty texts repeat nothing; other columns are ignored.
+    holds the earliest place of its first unit or line. Documents rank by doc_id, nulls first. Rows with the same doc_id and
+    text count as one document. Texts without words repeat nothing; other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, texts in slices(batch.column(1)):
-                hashes, starts, sizes = (list(x) for x in zip(*cut_units(texts), strict=True))
+                hashes, starts, sizes, lines = (list(x) for x in zip(*cut_units(texts), strict=True))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a),
                     pa.array([len(t or "") for t in texts], pa.int32()), pa.array(hashes, pa.list_(pa.int64())),
                     pa.array(starts, pa.list_(pa.int32())), pa.array(sizes, pa.list_(pa.int32())),
-                ], ["doc_id", "text_hash", "n_chars", "hashes", "starts", "sizes"])
+                    pa.array(lines, pa.list_(pa.int32())),
+                ], ["doc_id", "text_hash", "n_chars", "hashes", "starts", "sizes", "lines"])
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row in batch.to_pylist():
                 first = {u["unit"]: u["first_doc_id"] for u in row["units"]}
-                starts, repeated = [*row["starts"], row["n_chars"]], np.zeros(len(row["starts"]), bool)
+                starts, repeated = [*row["starts"], row["n_chars"]], np.zeros(len(row["starts"]) + len(row["lines"]), bool)
                 repeated[list(first)] = True
-                found.append([{"start": starts[a], "end": starts[b], "first_doc_id": first[a]}
-                              for a, b in long_stretches(np.array(row["sizes"]), repeated, least_words)])
+                # A line in other case may be cut into units that no earlier text has.
+                line_at = {a: len(row["sizes"]) + i for i, a in enumerate(row["lines"])}
+                found.append([{"start": starts[a], "end": starts[b], "first_doc_id": first[a if a in first else line_at[a]]}
+                              for a, b in removed_stretches(np.array(row["sizes"]), np.array(row["lines"]), repeated, least_words)])
             spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_doc_id", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(found, spans)],
                                              ["doc_id", "text_hash", "removed"])
 
     units = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        cut, "doc_id long, text_hash long, n_chars int, hashes array<long>, starts array<int>, sizes array<int>"), "text-units")
+        cut, "doc_id long, text_hash long, n_chars int, hashes array<long>, starts array<int>, sizes array<int>, lines array<int>"), "text-units")
     places = units.select("doc_id", "text_hash", F.posexplode("hashes").alias("unit", "hash"))
     place = F.struct("doc_id", "text_hash", "unit")
     firsts = places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")

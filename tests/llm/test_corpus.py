@@ -95,6 +95,21 @@ def test_a_repeated_passage_stays_at_its_first_place(spark):
     assert rows[2][1][span.start:span.end].strip() == passage and span.first_doc_id == 1
 
 
+def test_short_lines_and_texts_go_where_they_repeat(spark):
+    menu = "\n".join(["Home", "About us", "Contact", "Log in"])
+    rows = [(1, '"A short text."'), (2, '"A short text."'), (3, f"{menu}\nfirst story"), (4, f"{menu}\nsecond story\nHome"), (5, "he said: A short text. And left"),
+            (6, "!"), (7, "!"), (8, "he said Hello to All"), (9, "he said hello to all")]
+    found = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {2: "", 4: "second story\n", 9: ""}
+
+
+def test_short_sentences_count_in_a_repeated_stretch(spark):
+    rng = random.Random(10)
+    passage = " ".join(prose(rng, 3).capitalize() + "." for _ in range(12))
+    rows = [(1, f"{prose(rng, 9)} {passage}"), (2, f"start {passage}")]
+    assert [(r.doc_id, r.text) for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [(2, "start ")]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{base}/documents.parquet")
