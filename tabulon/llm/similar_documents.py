@@ -56,20 +56,21 @@ def bit_row(shingles: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, probe_percent: int = PROBE_PERCENT) -> DataFrame:
-    """doc_id, n_shingles, set_id and the first hashes of each row's shingle set. Empty sets have a null set_id."""
+    """doc_id, text_hash, n_shingles, set_id and the first hashes of each row's shingle set. Empty sets have a null set_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, texts in slices(batch.column(1)):
+            for a, b, texts in slices(batch.column(2)):
                 sets = shingle_sets(hash_words(texts), WORDS)
                 probes = [_as_long(s[:-(-len(s) * probe_percent // 100)]) for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
+                    batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array(probes, pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "set_id", "probe"])
+                ], ["doc_id", "text_hash", "n_shingles", "set_id", "probe"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long, probe array<long>")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        run, "doc_id long, text_hash long, n_shingles long, set_id long, probe array<long>")
 
 
 def most_private(size: Column, percent: int, probe_percent: int = PROBE_PERCENT) -> Column:
@@ -224,13 +225,8 @@ def group_pairs(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def group_similar(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row.
-
-    ``component_id`` is the smallest doc_id that chains of links reach, the row's own included. Rows with equal
-    shingle sets always link, whatever their ids; rows without words link with nothing. Null ids count only
-    where a group has no other. Other columns are ignored.
-    """
+def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
+    """doc_id, text_hash, n_shingles and component of every row. Rows without words have a null component."""
     described = stored(describe_sets(docs), "shingle-sets")
     sets = stored(full_sets(docs, stored(possible_sets(described, percent), "possible-sets")), "full-sets")
     links = stored(leader_links(sets, percent), "leader-links")
@@ -238,17 +234,39 @@ def group_similar(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     grouped = sets.drop("lows").join(groups, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
     more = linked(group_pairs(grouped, percent), sets, percent)
     found = connected_components(links.unionAll(more)).withColumnRenamed("node", "set_id")
-    rows = described.drop("probe").join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    return described.drop("probe").join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
+def group_similar(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row.
+
+    ``component_id`` is the smallest doc_id that chains of links reach, the row's own included. Rows with equal
+    shingle sets always link, whatever their ids; rows without words link with nothing. Null ids count only
+    where a group has no other. Other columns are ignored.
+    """
+    rows = grouped_rows(docs, percent)
     least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return rows.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
-    """The rows, with all their columns, less those whose group has a smaller doc_id. Null ids stay."""
-    dropped = stored(group_similar(docs, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct(), "dropped")
-    flags = place_flags(dropped)
-    return rows_by_flag(docs, flags, False).unionAll(
-        rows_by_flag(docs, flags, True).join(dropped, F.col("doc_id") == F.col("_id"), "left_anti"))
+    """The rows, with all their columns, less all but one row of each group.
+
+    The row with the smallest doc_id stays, null ids last; the text's hash decides between texts with one id, and of
+    rows that repeat both, one stays. Rows without words belong to no group and all stay.
+    """
+    rows = grouped_rows(docs, percent).where("component is not null")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    firsts = rows.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("members")).where("members > 1")
+    fates = rows.join(firsts, "component").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), (place == F.col("first")).alias("stays"))
+    fates = stored(fates.groupBy("_id", "_hash").agg(F.max("stays").alias("stays"), F.count("*").alias("copies")).where("not stays or copies > 1"), "dropped")
+    repeated = fates.where("stays")
+    same = (F.xxhash64("text") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    flags = place_flags(fates.select("_id"))
+    return (
+        rows_by_flag(docs, flags, False).unionAll(rows_by_flag(docs, flags, True).join(fates, same, "left_anti"))
+        .unionAll(rows_by_flag(docs, place_flags(repeated.select("_id")), True).join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    )
 
 
 def run_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

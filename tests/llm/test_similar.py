@@ -53,10 +53,17 @@ def test_groups_equal_brute_force(spark):
     assert Counter(map(tuple, found)) == Counter((i, len(s), e) for (i, _), s, e in zip(rows, sets, expected, strict=True))
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {e if i is not None else None for (i, _), e in zip(rows, expected, strict=True)}
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(set(expected))
     assert group_similar(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = ("red green blue white black", "one two three four five six", "salt pepper sugar flour rice")
+    rows = [(1, one), (1, one), (2, one), (7, two), (3, two), (7, "a text of its own"), (None, three), (None, three), (None, "no other has this"), (8, ""), (8, "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (3, two), (7, "a text of its own"), (None, three), (None, "no other has this"), (8, ""), (8, "")])
+
+
 def test_short_texts_link_with_longer_copies(spark):
     rng = random.Random(5)
     rows = []
