@@ -1,7 +1,7 @@
 """Secrets in whole texts: candidate strings, and a random forest that sorts out the false ones.
 
-Candidates are long strings without blanks that hold a digit, as keys, tokens and passwords do, but also numbers,
-addresses and file names. The forest judges a candidate by its length, the changes of character kind in it, the
+Candidates are keys of a known form, all values that are assigned to a name like "password", and long strings
+without blanks that hold a digit, as keys and tokens do, but also numbers, addresses and file names. The forest judges a candidate by its length, the changes of character kind in it, the
 part that common words cover, where the text comes from and the words next to it. It learns from labelled
 findings; ``label_by_rule`` makes some from a corpus whose findings nobody has reviewed.
 """
@@ -19,15 +19,23 @@ from tabulon.llm.components import stored
 from tabulon.llm.spans import match_spans
 from tabulon.sources.tables import table
 
-CANDIDATE = r"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+.@-]{0,40}[0-9])[A-Za-z0-9_/+.@-]{12,}+=*+"
-HINT = r"[0-9]"
 #: Words that show up in names and addresses rather than in keys.
 COMMON_WORDS = ["test", "example", "user", "name", "mail", "file", "data", "version", "index", "image", "page", "http", "www", "com",
                 "org", "net", "config", "value", "default", "sample", "local", "host"]
 #: Words that announce a secret.
-SECRET_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|token|secret|credential|api[_ -]?key|access[_ -]?key|auth)\W{0,4}$"
+NAMES = r"(?i:pass(?:word|wd|phrase)?|pwd|token|secret|credential|api[_ -]?key|access[_ -]?key|auth)"
+ASSIGNMENT = NAMES + r"[\"'\])]{0,2}\s{0,3}(?::=|=>|==?|:)\s{0,3}"
+SECRET_WORDS = rf"{NAMES}\W{{0,4}}$|{ASSIGNMENT}[\"']?$"
+KNOWN_KEY = r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36})(?![A-Za-z0-9])"
+#: An assigned value reaches to the closing quote, or without quotes to the next blank. The short look behind comes
+#: first because it rules out most places.
+CANDIDATE = "|".join([
+    rf"(?<=\")(?<={ASSIGNMENT}\")[^\"\r\n][^\r\n]*?(?=(?<!\\)\")", rf"(?<=')(?<={ASSIGNMENT}')[^'\r\n][^\r\n]*?(?=(?<!\\)')",
+    rf"(?<=[\s=:>\"'])(?<={ASSIGNMENT}[\"']?)[^\s\"'=:>](?:\S*[^\s,;\"'])?",
+    r"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+.@-]*+[0-9])[A-Za-z0-9_/+.@-]{12,}+=*+", KNOWN_KEY])
+HINT = r"[0-9=:]|AKIA|ASIA|gh[pousr]_"
 TEST_PLACES = r"(?i)test|example|sample|docs?(/|$)"
-FEATURES = ["length", "digit_share", "kind_changes", "upper_share", "word_share", "from_test_place", "announced", "assigned", "quoted"]
+FEATURES = ["length", "digit_share", "kind_changes", "upper_share", "word_share", "from_test_place", "announced", "assigned", "quoted", "known_form"]
 #: Most labelled findings of either label that the forest is fitted on.
 MOST_LABELLED = 5_000
 LEAST_CHANCE = 0.5
@@ -52,7 +60,7 @@ def find_candidates(docs: DataFrame, place: str = "source") -> DataFrame:
     candidates. Offsets count code points.
     """
     text = F.col("text")
-    spans = F.when(text.rlike(HINT), match_spans(text, CANDIDATE))
+    spans = F.when(text.rlike(HINT), match_spans(text, CANDIDATE, through=True))
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(place).cast("string").alias("place"), F.explode(spans).alias("s"))
     match, before = F.col("match"), F.col("before")
     return found.select("doc_id", "text_hash", "place", "s.*").withColumns({
@@ -60,17 +68,18 @@ def find_candidates(docs: DataFrame, place: str = "source") -> DataFrame:
         "upper_share": share_of(match, "[A-Z]"), "word_share": share_of(F.lower(match), "|".join(COMMON_WORDS)),
         "from_test_place": F.coalesce(F.col("place").rlike(TEST_PLACES), F.lit(False)).cast("double"),
         "announced": before.rlike(SECRET_WORDS).cast("double"), "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("double"),
-        "quoted": before.rlike(r"[\"']$").cast("double"),
+        "quoted": before.rlike(r"[\"']$").cast("double"), "known_form": match.rlike(KNOWN_KEY).cast("double"),
     }).drop("place")
 
 
 def label_by_rule(candidates: DataFrame) -> DataFrame:
     """Candidates whose form or announcement settles the matter, with ``is_secret``.
 
-    Access keys of a known form and announced values are secrets; plain numbers, mail and host names are not.
+    Access keys of a known form and announced values are secrets; plain numbers, mail and host names, empty values and
+    references to variables are not.
     """
-    known_form = F.col("match").rlike("^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$")
-    harmless = F.col("match").rlike(r"^[0-9./+-]+$|@|\.(com|org|net|html?|pdf|png|jpe?g)$")
+    known_form = F.col("known_form") == 1
+    harmless = F.col("match").rlike(r"^[0-9./+-]+$|^[^@\s]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+$|^(?i:none|null|nil|true|false)$|^\$\{\w+\}$|\.(com|org|net|html?|pdf|png|jpe?g)$")
     label = F.when(known_form | ((F.col("announced") == 1) & ~harmless), 1.0).when(harmless, 0.0)
     return candidates.withColumn("is_secret", label).where("is_secret is not null")
 

@@ -9,9 +9,10 @@ SPANS = "array<struct<start:int,end:int,match:string,before:string>>"
 CONTEXT_CHARS = 48
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+def match_spans(text: Column, pattern: str, through: bool = False) -> Column:
     """Leftmost non-overlapping matches with start, end (exclusive, in code points), match and ``before``, the
-    last ``CONTEXT_CHARS`` characters between the previous match and this one. Null text gives null."""
+    last ``CONTEXT_CHARS`` characters between the previous match and this one. With ``through`` these reach into the
+    previous match. Null text gives null."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
@@ -19,8 +20,9 @@ def match_spans(text: Column, pattern: str) -> Column:
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.length(piece["match"])
+        before = F.concat(F.coalesce(F.try_element_at(state["spans"], F.lit(-1))["match"], F.lit("")), piece["gap"]) if through else piece["gap"]
         span = F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("match"),
-                        F.right(piece["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
+                        F.right(before, F.lit(CONTEXT_CHARS)).alias("before"))
         return F.when(piece["match"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")))
 
