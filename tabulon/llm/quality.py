@@ -145,6 +145,7 @@ def grade_documents(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def run_quality_selection(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The documents whose grade is likely above the lowest, with their expected grade."""
+    """Every document's expected grade and chance of a grade above the lowest, and whether that selects it."""
     docs = table(spark, base_dir, "documents")
-    return grade_documents(docs, train(docs, table(spark, base_dir, "labels"))).where(F.col("chance_above_lowest") >= LEAST_CHANCE)
+    return grade_documents(docs, train(docs, table(spark, base_dir, "labels"))).withColumn(
+        "selected", F.col("chance_above_lowest") >= LEAST_CHANCE)

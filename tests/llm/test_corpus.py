@@ -63,6 +63,13 @@ def test_ordinal_model_orders_three_grades():
     assert np.isfinite(quality.chances_above(["", None, "a"], model)).all()
 
 
+def test_quality_selection_has_every_document(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    graded = quality.run_quality_selection(spark, base)
+    assert graded.count() == spark.read.parquet(f"{base}/documents.parquet").count()
+    assert graded.where("selected <> (chance_above_lowest >= 0.5) or expected_grade is null").count() == 0
+
+
 def test_tiles_take_the_longest_run_first():
     pairs = np.array([(0, 0), (1, 1), (10, 1), (11, 2), (12, 3)])
     assert tile(pairs, 8, 5) == [(10, 1, 7)]
