@@ -1,4 +1,4 @@
-"""Row changes on a keyed table, as DataFrame operators: upsert, update and delete.
+"""Row changes on a keyed table, as DataFrame operators: upsert, update, delete and the differences they make.
 
 Each takes one snapshot and returns the next; writing it to a new location is the caller's job
 (see ``tabulon.sources.snapshots``). None needs a table format with a transaction log.
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
     """Raise when two non-NULL keys repeat in ``df`` (a merge source must name each row once)."""
     dupes = df.dropna(subset=list(keys)).groupBy(*keys).count().filter(F.col("count") > 1)
@@ -80,3 +79,23 @@ def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) ->
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     """Remove rows where ``cond`` is true; rows where it is NULL stay."""
     return df.filter(~F.coalesce(cond, F.lit(False)))
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row per key that differs between two snapshots: the key, ``change`` and ``changed_columns``.
+
+    ``change`` is 'inserted', 'deleted' or 'updated'. For updated rows ``changed_columns`` names the columns that differ,
+    in the order of the later snapshot; two NULLs are equal, and a column that one snapshot lacks is NULL there. Keys must
+    be unique and not NULL.
+    """
+    names = [c for c in after.columns if c != key] + [c for c in before.columns if c not in after.columns]
+
+    def side(rows: DataFrame) -> DataFrame:
+        values = [F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in names]
+        return rows.select(key, F.struct(*values).alias("row"))
+
+    both = side(before).withColumnRenamed("row", "old").join(side(after).withColumnRenamed("row", "new"), key, "full")
+    differing = F.filter(F.array(*(F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in names)), lambda c: c.isNotNull())
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").otherwise("updated")
+    changed = both.select(key, change.alias("change"), differing.alias("changed_columns")).where("change <> 'updated' or size(changed_columns) > 0")
+    return changed.withColumn("changed_columns", F.when(F.col("change") == "updated", F.col("changed_columns")).otherwise(F.array().cast("array<string>")))

@@ -26,6 +26,16 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The last row of every key by ``order``, whole. NULL comes before every value.
+
+    One aggregate with map-side combining; rows that tie in ``order`` should be equal.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    best = F.max_by(F.struct(*rest), F.struct(*_cols(order))).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with their 1-based rank.
 

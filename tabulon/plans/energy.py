@@ -7,7 +7,7 @@ gives two rows. All steps are hash aggregates with map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import local_time, offset_minutes, truncate_to_hour, utc_from_epoch_millis
@@ -51,6 +51,28 @@ def total_energy_cost(daily: DataFrame) -> DataFrame:
     return daily.agg(F.round(F.sum(F.col("cost").cast("decimal(38,2)")), 2).cast("double").alias("total_cost"))
 
 
+HOUR_MILLIS = 3_600_000
+
+
+def sensor_outages(readings: DataFrame) -> DataFrame:
+    """Longest runs of whole UTC hours in which a channel gave no value, from the first hour of the table to its last.
+
+    The readings are first reduced to the hours in which each channel was heard, so the gaps between them are looked
+    for among hours, not rows. An hour before the first and one after the last count as heard.
+    """
+    hour = F.floor(F.col("Time") / HOUR_MILLIS)
+    channels = [c for c in readings.columns if c != "Time"]
+    hours = readings.where(F.col("Time").isNotNull()).groupBy(hour.alias("hour")).agg(*(F.count(c).alias(c) for c in channels))
+    heard = hours.select("hour", F.explode(F.array(*(F.when(F.col(c) > 0, F.lit(c)) for c in channels))).alias("channel")).dropna()
+    period = hours.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).dropna()
+    edges = period.select(F.explode(F.array(F.col("first") - 1, F.col("last") + 1)).alias("hour"),
+                          F.array(*map(F.lit, channels)).alias("channel")).select("hour", F.explode("channel").alias("channel"))
+    before = F.lag("hour").over(Window.partitionBy("channel").orderBy("hour"))
+    gaps = heard.unionByName(edges).withColumn("before", before).where(F.col("hour") - F.col("before") > 1)
+    return gaps.select("channel", utc_from_epoch_millis((F.col("before") + 1) * HOUR_MILLIS).alias("outage_start"),
+                       utc_from_epoch_millis(F.col("hour") * HOUR_MILLIS).alias("outage_end"), (F.col("hour") - F.col("before") - 1).alias("hours"))
+
+
 def run_hourly_energy(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_energy(table(spark, base_dir, "power_readings"))
 
@@ -63,6 +85,10 @@ def run_total_energy_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     return total_energy_cost(run_daily_energy_cost(spark, base_dir))
 
 
+def run_sensor_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sensor_outages(table(spark, base_dir, "power_readings"))
+
+
 # DuckDB statements of the same results, used by the tests.
 HOURLY_ENERGY_SQL = """WITH r AS (
   SELECT *, make_timestamp(Time * 1000) AS utc,
@@ -83,3 +109,12 @@ FROM h GROUP BY 1"""
 
 TOTAL_ENERGY_COST_SQL = "WITH d AS (" + DAILY_ENERGY_COST_SQL + """)
 SELECT round(sum(cost::DECIMAL(38,2)), 2)::DOUBLE AS total_cost FROM d"""
+
+SENSOR_OUTAGES_SQL = """WITH long AS (UNPIVOT (SELECT Time // 3600000 AS hour, COLUMNS(* EXCLUDE Time) FROM power_readings)
+  ON COLUMNS(* EXCLUDE hour) INTO NAME channel VALUE watts),
+names AS (SELECT column_name AS channel FROM (DESCRIBE power_readings) WHERE column_name <> 'Time'),
+hours AS (SELECT unnest(generate_series(min(Time) // 3600000, max(Time) // 3600000)) AS hour FROM power_readings),
+silent AS (SELECT channel, hour FROM names, hours EXCEPT SELECT channel, hour FROM long),
+runs AS (SELECT channel, hour, hour - row_number() OVER (PARTITION BY channel ORDER BY hour) AS run FROM silent)
+SELECT channel, make_timestamp(min(hour) * 3600000000) AS outage_start, make_timestamp((max(hour) + 1) * 3600000000) AS outage_end,
+  count(*) AS hours FROM runs GROUP BY channel, run"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.operators.relational import top_k
+from tabulon.operators.relational import attach_scalar, top_k
 from tabulon.sources.tables import table
 
 
@@ -70,6 +70,32 @@ def publish_monthly_sales(spark: SparkSession, lines: DataFrame, name: str = "mo
     return spark.sql(f"SELECT month, productCategory, totalSales, change FROM {name}")
 
 
+#: Products of one order that are paired with the others in the same task.
+PAIRED_AT_ONCE = 1000
+
+
+def products_ordered_together(lines: DataFrame) -> DataFrame:
+    """Every pair of products with a common order: how many they have, how many orders hold each, and the lift over chance.
+
+    An order holds a product once, whatever its lines say. The products of a large order are dealt to several tasks,
+    each of which pairs its share with all products of the order.
+    """
+    held = lines.select("orderId", "productId").dropna().distinct()
+    shares = held.groupBy("orderId").agg(F.ceil(F.count("*") / PAIRED_AT_ONCE).cast("int").alias("shares"), F.count("*").alias("products"))
+    held_in = held.join(shares.where("products > 1"), "orderId")
+    share = F.pmod(F.xxhash64("productId"), "shares").cast("int")
+    firsts = held_in.select("orderId", share.alias("share"), F.col("productId").alias("product_a"))
+    seconds = held_in.select("orderId", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("productId").alias("product_b"))
+    pairs = (firsts.join(seconds, ["orderId", "share"]).where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    orders = held.groupBy("productId").agg(F.count("*").alias("orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(orders.withColumnsRenamed({"productId": f"product_{side}", "orders": f"orders_{side}"}), f"product_{side}")
+    total = lines.agg(F.count_distinct("orderId").cast("double").alias("_orders"))
+    lift = F.col("orders_together") * F.col("_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return attach_scalar(pairs, total).select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def run_monthly_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_monthly_sales(spark, table(spark, base_dir, "store_sales"))
 
@@ -82,6 +108,10 @@ def run_count_cube_fold(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_cube_fold(table(spark, base_dir, "store_sales"))
 
 
+def run_products_ordered_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products_ordered_together(table(spark, base_dir, "store_sales"))
+
+
 # DuckDB statements of the same results, used by the tests.
 DAILY_SALES_SQL = """SELECT orderDate, round(sum(productPrice::DECIMAL(28,8) * productCount), 2)::DOUBLE AS totalSales,
   sum(productCount)::BIGINT AS totalCount FROM store_sales GROUP BY orderDate"""
@@ -97,3 +127,11 @@ MONTHLY_SALES_REPORT_SQL = """WITH m AS (SELECT date_trunc('month', orderDate)::
   round(sum(productPrice::DECIMAL(28,8) * productCount), 2) AS total FROM store_sales GROUP BY 1, 2)
 SELECT strftime(m.d, '%Y-%m') AS month, m.productCategory, m.total::DOUBLE AS totalSales, (m.total - p.total)::DOUBLE AS change
 FROM m LEFT JOIN m p ON p.productCategory = m.productCategory AND p.d = m.d - INTERVAL 1 MONTH"""
+
+PRODUCTS_ORDERED_TOGETHER_SQL = """WITH held AS (SELECT DISTINCT orderId, productId FROM store_sales),
+n AS (SELECT productId, count(*) AS orders FROM held GROUP BY 1)
+SELECT a.productId AS product_a, b.productId AS product_b, count(*) AS orders_together, any_value(x.orders) AS orders_a,
+  any_value(y.orders) AS orders_b,
+  count(*) * (SELECT count(DISTINCT orderId) FROM held)::DOUBLE / (any_value(x.orders)::DOUBLE * any_value(y.orders)) AS lift
+FROM held a JOIN held b ON a.orderId = b.orderId AND a.productId < b.productId
+JOIN n x ON x.productId = a.productId JOIN n y ON y.productId = b.productId GROUP BY 1, 2"""

@@ -1,166 +1,35 @@
-"""Tables kept as immutable Parquet snapshots.
+"""Tables stored as Parquet folders, each written once.
 
-Every change writes a new folder; a folder that a plan is reading is never overwritten, so a failed step
-leaves the previous snapshot intact and every snapshot stays readable. An append writes its rows to a new
-folder that joins the current version; an append whose columns differ is refused unless schema evolution
-is requested. Every version is read under the schema the table recorded for it, never by merging the
-schemas of the files' footers.
+A change reads one snapshot and writes the next to a new folder, so a failed step leaves the previous snapshot intact
+and every snapshot stays readable. Rows can also be appended to a folder, with new columns where that is asked for.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-@dataclass
-class Step:
-    name: str
-    paths: tuple[str, ...]
-    schema: T.StructType
-    rows: int
+def save_snapshot(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to a new folder and read them back. A folder that exists is refused."""
+    rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
 
 
-@dataclass
-class SnapshotTable:
-    """A table whose versions are lists of immutable Parquet folders.
+def append_rows(table: DataFrame, rows: DataFrame, folder: str, evolve: bool = False) -> DataFrame:
+    """Append rows to the folder that ``table`` was read from and read it again, merging the schemas of its files.
 
-    A commit writes one new folder and makes it the whole table; an append writes the new rows to another
-    new folder and adds it to the current list. No folder is ever rewritten, so every version in
-    ``history`` stays readable exactly as it was. The table keeps each version's schema and reads its parts
-    under it, so no file footers are merged: a column missing from an older part reads as NULL.
+    Without ``evolve`` the rows must have exactly the table's columns. With it new columns are added at the end, and a
+    column that a row never had is NULL. A column whose type changes is refused either way.
     """
-
-    spark: SparkSession
-    root: str
-    schema: T.StructType = field(default_factory=T.StructType)
-    parts: tuple[str, ...] = ()
-    history: list[Step] = field(default_factory=list)
-
-    @property
-    def columns(self) -> list[str]:
-        return self.schema.fieldNames()
-
-    def _next_path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{len(self.history):03d}-{name}-{uuid.uuid4().hex[:8]}"
-
-    def read(self, parts: tuple[str, ...] | None = None, schema: T.StructType | None = None) -> DataFrame:
-        """The current (or a given) version under its schema, in the table's column order."""
-        return self.spark.read.schema(schema or self.schema).parquet(*(parts or self.parts))
-
-    def read_merged(self) -> DataFrame:
-        """The current version read by merging the schemas of its files' footers, in the table's column order.
-
-        Raises when the merged schema differs from the one the table recorded, which would mean a part was
-        written outside the table.
-        """
-        df = self.spark.read.option("mergeSchema", "true").parquet(*self.parts)
-        merged = {f.name: f.dataType for f in df.schema.fields}
-        recorded = {f.name: f.dataType for f in self.schema.fields}
-        if merged != recorded:
-            raise ValueError(f"file schemas {merged} differ from the table schema {recorded}")
-        return df.select(*self.columns)
-
-    def version(self, step: int) -> DataFrame:
-        """The table as it was after step ``step``."""
-        return self.read(self.history[step].paths, self.history[step].schema)
-
-    def _record(self, name: str) -> DataFrame:
-        df = self.read()
-        self.history.append(Step(name, self.parts, self.schema, df.count()))
-        return df
-
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Store rows that several steps read, beside the table, and read them back. No version holds them."""
-        path = self._next_path(name)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def commit(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as the next version (a new folder) and make it current."""
-        path = self._next_path(name)
-        df.write.mode("errorifexists").parquet(path)
-        self.parts, self.schema = (path,), _nullable(df.schema)
-        return self._record(name)
-
-    def append(self, df: DataFrame, name: str, evolve: bool = False) -> DataFrame:
-        """Append rows as a new part of the table.
-
-        Without ``evolve`` the rows must have exactly the table's columns. With it, new columns are added
-        at the end (NULL for older rows) and missing ones are NULL for the new rows; a column whose type
-        changes is refused either way.
-        """
-        if not self.parts:
-            return self.commit(df, name)
-        if not evolve and sorted(df.columns) != sorted(self.columns):
-            raise ValueError(f"append changes the columns {sorted(self.columns)} -> {sorted(df.columns)}; "
-                             "request schema evolution to allow it")
-        for f in df.schema.fields:
-            if f.name in self.columns and self.schema[f.name].dataType != f.dataType:
-                raise ValueError(f"append changes the type of {f.name}")
-        path = self._next_path(name)
-        df.select(*[c for c in self.columns if c in df.columns],
-                  *[c for c in df.columns if c not in self.columns]).write.mode("errorifexists").parquet(path)
-        added = [f for f in _nullable(df.schema).fields if f.name not in self.columns]
-        self.parts = self.parts + (path,)
-        self.schema = T.StructType(self.schema.fields + added)
-        return self._record(name)
-
-    def apply(self, name: str, change) -> DataFrame:
-        """Run ``change(current) -> next`` and commit the result; on failure the current version stays."""
-        return self.commit(change(self.read()), name)
-
-    def apply_by_part(self, name: str, change, hits, added: DataFrame | None = None) -> DataFrame:
-        """Apply a row-local change part by part and make the result the next version.
-
-        ``change(part) -> part`` must map every row on its own (an update, a delete, a merge with a
-        source). A part in which ``hits(part)`` finds no row is carried over as it is, so only the
-        parts holding affected rows are rewritten, each to a new folder; ``added`` rows, if there are any,
-        become one more new part. Columns the change adds join the schema and read as NULL from carried-over
-        parts. Nothing is recorded until every write has succeeded, so a failure leaves the current version.
-        """
-        new_parts, schema = [], self.schema
-        for i, part in enumerate(self.parts):
-            current = self.read((part,))
-            if not hits(current).limit(1).count():
-                new_parts.append(part)
-                continue
-            changed = change(current)
-            path = self._next_path(f"{name}-part{i}")
-            changed.write.mode("errorifexists").parquet(path)
-            new_parts.append(path)
-            schema = _extended(schema, changed.schema)
-        if added is not None and added.limit(1).count():
-            path = self._next_path(f"{name}-added")
-            added.write.mode("errorifexists").parquet(path)
-            new_parts.append(path)
-            schema = _extended(schema, added.schema)
-        self.parts, self.schema = tuple(new_parts), schema
-        return self._record(name)
-
-    def report(self) -> DataFrame:
-        """Row count after every step, as a small DataFrame."""
-        return self.spark.createDataFrame(
-            [(i, s.name, ",".join(s.paths), s.rows) for i, s in enumerate(self.history)],
-            "step int, name string, paths string, rows long")
-
-
-def _extended(schema: T.StructType, other: T.StructType) -> T.StructType:
-    """``schema`` with the fields only ``other`` has appended; a field whose type differs is refused."""
-    for f in other.fields:
-        if f.name in schema.fieldNames() and schema[f.name].dataType != f.dataType:
-            raise ValueError(f"change alters the type of {f.name}")
-    added = [f for f in _nullable(other).fields if f.name not in schema.fieldNames()]
-    return T.StructType(schema.fields + added)
-
-
-def _nullable(schema: T.StructType) -> T.StructType:
-    """The schema with every top-level field nullable, as Parquet files are read back."""
-    return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+    if not evolve and sorted(rows.columns) != sorted(table.columns):
+        raise ValueError(f"append changes the columns {sorted(table.columns)} -> {sorted(rows.columns)}; request schema evolution to allow it")
+    for field in rows.schema:
+        if field.name in table.columns and table.schema[field.name].dataType != field.dataType:
+            raise ValueError(f"append changes the type of {field.name}")
+    rows.write.mode("append").parquet(folder)
+    merged = rows.sparkSession.read.option("mergeSchema", "true").parquet(folder)
+    return merged.select(*table.columns, *(c for c in rows.columns if c not in table.columns))
 
 
 def storage_footprint(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -5,11 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.operators.changes import delete_where, unmatched_source, update_matched, update_where, upsert
-from tabulon.operators.relational import arg_best, count_with_zeros, rows_at_extreme, top_n_per_group, union_evolving
+from tabulon.operators.changes import changed_rows, delete_where, update_where, upsert
+from tabulon.operators.relational import arg_best, count_with_zeros, latest_by_key, rows_at_extreme, top_n_per_group, union_evolving
+from tabulon.plans.incidents import concurrent_accidents
 from tabulon.session import fresh_dir
 from tabulon.sources.audit import reconcile
-from tabulon.sources.snapshots import SnapshotTable
+from tabulon.sources.snapshots import append_rows, save_snapshot
 
 
 def _rows(df, order="k"):
@@ -72,20 +73,33 @@ def test_top_n_per_group_and_zero_counts(spark):
     assert sorted(tuple(r) for r in count_with_zeros(ents, df, ["g"]).collect()) == [("a", 3), ("c", 0)]
 
 
-def test_snapshots_keep_every_version(spark):
-    t = SnapshotTable(spark, fresh_dir(spark, "snap-test"))
-    t.commit(spark.createDataFrame([("a", 1)], "k string, v int"), "start")
-    t.append(spark.createDataFrame([("b", 2)], "k string, v int"), "more")
+def test_appends_refuse_new_columns_unless_asked_for(spark):
+    folder = fresh_dir(spark, "snap-test")
+    t = save_snapshot(spark.createDataFrame([("a", 1)], "k string, v int"), folder)
+    t = append_rows(t, spark.createDataFrame([(2, "b")], "v int, k string"), folder)
     with pytest.raises(ValueError):
-        t.append(spark.createDataFrame([("c", 3, "n")], "k string, v int, extra string"), "new-column")
-    t.append(spark.createDataFrame([("c", "n")], "k string, extra string"), "evolved", evolve=True)
-    assert t.read().columns == ["k", "v", "extra"]
-    assert _rows(t.read()) == [("a", 1, None), ("b", 2, None), ("c", None, "n")]
+        append_rows(t, spark.createDataFrame([("c", 3, "n")], "k string, v int, extra string"), folder)
+    with pytest.raises(ValueError):
+        append_rows(t, spark.createDataFrame([("c", "3")], "k string, v string"), folder, evolve=True)
+    t = append_rows(t, spark.createDataFrame([("c", "n")], "k string, extra string"), folder, evolve=True)
+    assert t.columns == ["k", "v", "extra"]
+    assert _rows(t) == [("a", 1, None), ("b", 2, None), ("c", None, "n")]
     with pytest.raises(Exception):
-        t.apply("broken", lambda cur: cur.withColumn("v", F.raise_error(F.lit("boom"))))
-    assert t.read().count() == 3
-    assert t.version(0).count() == 1 and t.version(1).count() == 2
-    assert [r.rows for r in t.report().orderBy("step").collect()] == [1, 2, 3]
+        save_snapshot(t, folder)
+
+
+def test_changed_rows_name_the_columns_that_differ(spark):
+    before = spark.createDataFrame([("a", 1, None, 1.0), ("b", 2, "x", 1.0), ("c", 3, "x", 1.0), ("d", 4, None, None)], "k string, v int, w string, gone double")
+    after = spark.createDataFrame([("a", "", None, 1), ("c", "x", 5, None), ("d", None, None, 4), ("e", "n", 1, 1)], "k string, w string, new int, v int")
+    assert [tuple(r) for r in changed_rows(before, after, "k").orderBy("k").collect()] == [
+        ("a", "updated", ["w", "gone"]), ("b", "deleted", []), ("c", "updated", ["new", "v", "gone"]), ("e", "inserted", [])]
+    assert changed_rows(after, after, "k").count() == 0
+
+
+def test_latest_by_key_keeps_whole_rows(spark):
+    rows = [("a", 1, "old"), ("a", 2, None), ("a", None, "never"), ("b", None, "only"), ("c", 5, "x"), ("c", 5, "y"), ("c", 5, "y")]
+    latest = latest_by_key(spark.createDataFrame(rows, "k string, t int, v string"), ["k"], ["t", "v"])
+    assert _rows(latest) == [("a", 2, None), ("b", None, "only"), ("c", 5, "y")]
 
 
 def test_reconcile_names_every_column_change(spark):
@@ -99,33 +113,17 @@ def test_reconcile_names_every_column_change(spark):
 
 def test_timestamps_survive_snapshot(spark):
     ts = dt.datetime(2020, 2, 29, 23, 59, 59)
-    t = SnapshotTable(spark, fresh_dir(spark, "snap-ts"))
-    t.commit(spark.createDataFrame([("a", ts)], "k string, t timestamp_ntz"), "start")
-    assert t.read().collect()[0].t == ts
-
-
-def test_snapshot_merged_read_equals_recorded_schema_read(spark):
-    t = SnapshotTable(spark, fresh_dir(spark, "snap-merge"))
-    t.commit(spark.createDataFrame([("a", 1)], "k string, v int"), "start")
-    t.append(spark.createDataFrame([("b", "x")], "k string, extra string"), "evolved", evolve=True)
-    assert t.read_merged().columns == t.read().columns == ["k", "v", "extra"]
-    assert _rows(t.read_merged()) == _rows(t.read()) == [("a", 1, None), ("b", None, "x")]
-
-
-def test_apply_by_part_rewrites_only_touched_parts(spark):
-    t = SnapshotTable(spark, fresh_dir(spark, "snap-parts"))
-    t.commit(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), "start")
-    t.append(spark.createDataFrame([("c", 3)], "k string, v int"), "more")
-    source = spark.createDataFrame([("c", 30, "new"), ("d", 4, None)], "k string, v int, note string")
-    keys = source.select("k")
-    t.apply_by_part("merge", lambda part: update_matched(part, source, ["k"]),
-                    hits=lambda part: part.join(keys, "k", "left_semi"),
-                    added=unmatched_source(t.read(), source, ["k"]))
-    assert t.parts[0] == t.history[1].paths[0]  # the part without a matching key is carried over
-    assert len(t.parts) == 3
-    assert _rows(t.read()) == [("a", 1, None), ("b", 2, None), ("c", 30, "new"), ("d", 4, None)]
-    before = t.parts
-    with pytest.raises(Exception):
-        t.apply_by_part("broken", lambda part: part.withColumn("v", F.raise_error(F.lit("boom"))),
-                        hits=lambda part: part)
-    assert t.parts == before and t.read().count() == 4
+    t = save_snapshot(spark.createDataFrame([("a", ts)], "k string, t timestamp_ntz"), fresh_dir(spark, "snap-ts"))
+    assert t.collect()[0].t == ts
+
+
+def test_incidents_at_one_instant_and_over_midnight(spark):
+    def at(day, hour):
+        return dt.datetime(2020, 1, day, hour)
+
+    rows = [("a", at(1, 8), at(3, 9)), ("b", at(1, 9), at(1, 10)), ("c", at(1, 9), at(1, 10)), ("d", at(1, 10), None),
+            ("e", at(2, 0), at(1, 0)), ("f", at(3, 9), at(3, 9)), ("g", at(3, 8), at(3, 12)), ("g", at(3, 8), at(3, 12))]
+    frame = spark.createDataFrame([(i, s, e, "x", "y") for i, s, e in rows] + [("z", at(2, 0), at(4, 0), "x", "other")],
+                                  "ID string, Start_Time timestamp_ntz, End_Time timestamp_ntz, City string, State string")
+    found = {r.ID: r.open_incidents for r in concurrent_accidents(frame).collect()}
+    assert found == {"a": 0, "b": 1, "c": 1, "d": 1, "e": 1, "g": 1, "f": 1, "z": 0}
