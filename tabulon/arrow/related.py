@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.functions.sets import shared_counts
 from tabulon.operators.relational import top_n_per_group
 from tabulon.plans.articles import clean_words, extract_articles
 from tabulon.session import fresh_dir
@@ -22,29 +23,6 @@ from tabulon.sources.snapshots import save_snapshot
 from tabulon.sources.tables import table
 
 BLOCK_ARTICLES = 1024
-#: Different words that are compared at once.
-WORDS_AT_ONCE = 4096
-
-
-def shared_words(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many words each article of one side shares with each of the other. Articles are arrays of different words."""
-    sides = []
-    known = np.intersect1d(np.concatenate(left), np.concatenate(right))
-    for articles in (left, right):
-        words = np.concatenate(articles)
-        place = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
-        owner = np.repeat(np.arange(len(articles)), [len(a) for a in articles])
-        common = known[place] == words if len(known) else np.zeros(len(words), bool)
-        sides.append((owner[common], place[common]))
-    shared = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, len(known), WORDS_AT_ONCE):
-        flags = []
-        for articles, (owner, place) in zip((left, right), sides, strict=True):
-            inside = (place >= start) & (place < start + WORDS_AT_ONCE)
-            flags.append(np.zeros((len(articles), WORDS_AT_ONCE), np.float32))
-            flags[-1][owner[inside], place[inside] - start] = 1
-        shared += flags[0] @ flags[1].T
-    return shared
 
 
 def best_neighbours(ids: np.ndarray, others: np.ndarray, similarity: np.ndarray, least: np.ndarray, k: int) -> Iterator[tuple]:
@@ -69,7 +47,7 @@ def _compare(articles: DataFrame, cells: DataFrame, k: int) -> DataFrame:
         first = cell.column("block").to_numpy() == cell.column("low").to_numpy()
         a = np.flatnonzero(first)
         b = a if first.all() else np.flatnonzero(~first)
-        shared = shared_words([sets[i] for i in a], [sets[i] for i in b]).astype(float)
+        shared = shared_counts([sets[i] for i in a], [sets[i] for i in b]).astype(float)
         if b is a:
             np.fill_diagonal(shared, 0)
         similarity = shared / (sizes[a][:, None] + sizes[b][None, :] - shared)

@@ -11,6 +11,7 @@ from tabulon.arrow.bootstrap import temperature_line_interval
 from tabulon.arrow.curves import needed_points, power_curve_points, reduce_curve
 from tabulon.arrow.possession import POSSESSION_SPELLS_SQL, Spells, run_possession_spells
 from tabulon.arrow.related import RELATED_ARTICLES_SQL, related_articles, run_related_articles
+from tabulon.functions import sets
 from tabulon.functions.random import random_uniform
 from tabulon.sources.tables import table
 from tests.compare import assert_matches
@@ -25,15 +26,15 @@ def test_equals_sql(spark, data_root, folder, run, sql):
 
 def test_related_articles_over_many_blocks_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(related, "BLOCK_ARTICLES", 20)
-    monkeypatch.setattr(related, "WORDS_AT_ONCE", 16)
+    monkeypatch.setattr(sets, "MEMBERS_AT_ONCE", 16)
     rng = np.random.default_rng(5)
     words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
     texts = [" ".join(rng.choice(words, size, p=np.arange(200, 0, -1) / 20100)) for size in rng.integers(1, 150, 150)]
     texts += [texts[0], texts[0].upper(), "alone", "", None, "worda! " * 9]
-    sets = {i: {w for w in (t or "").lower().replace("!", "").split() if len(w) > 4} for i, t in enumerate(texts)}
+    words_of = {i: {w for w in (t or "").lower().replace("!", "").split() if len(w) > 4} for i, t in enumerate(texts)}
     expected = {}
-    for i, a in sets.items():
-        near = sorted((-len(a & b) / len(a | b), j) for j, b in sets.items() if i != j and a & b)[:5]
+    for i, a in words_of.items():
+        near = sorted((-len(a & b) / len(a | b), j) for j, b in words_of.items() if i != j and a & b)[:5]
         expected |= {(i, rank): (j, -s) for rank, (s, j) in enumerate(near, 1)}
     articles = spark.createDataFrame([(i, "title", t) for i, t in enumerate(texts)], "id long, title string, text string")
     found = related_articles(articles).collect()
