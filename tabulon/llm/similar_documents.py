@@ -8,7 +8,8 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a t
    links that way forms a group. Large families of near copies collapse here without being paired up.
 3. The token-group matrix has a row of bits for each group, the union of its members' shingles hashed to
    ``BITS`` places. A set's bits that a group lacks bound its overlap with every member, so only groups that may
-   reach the threshold are opened, and only those that share one of the set's rarest shingles are looked at.
+   reach the threshold are opened, and only those that share one of the set's rarest shingles are looked at. Sets are
+   compared with the members of an opened group in blocks inside tasks; as these are connected already, one link counts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.functions.sets import shared_counts
 from tabulon.llm.components import connected_components, stored
+from tabulon.llm.flags import flagged, hash_flags
 from tabulon.llm.words import hash_words, mix, shingle_sets, slices
 from tabulon.sources.tables import table
 
@@ -28,10 +31,10 @@ WORDS = 5
 LEAST_PERCENT = 75
 #: Share of a set's shingles, the lowest by hash, that the first look takes.
 PROBE_PERCENT = 30
-LEADER_ROUNDS = 8
+LEADER_ROUNDS = 4
 BITS = 2048
-#: Hash values that tell which ids may be in a set of ids.
-PLACES = 1 << 24
+#: Sets of each side that are compared in one task.
+CELL_SETS = 1000
 
 
 def needed(size: Column, percent: int) -> Column:
@@ -100,15 +103,13 @@ def possible_sets(described: DataFrame, percent: int) -> DataFrame:
     ).select("set_id", "n_shingles", "holder", (F.coalesce("private", F.lit(0)) / F.col("n_shingles")).alias("own_share"))
 
 
-def _place(doc_id: Column) -> Column:
-    return F.pmod(F.xxhash64(F.coalesce(doc_id, F.lit(-1))), F.lit(PLACES)).cast("int")
+def _id_hash(doc_id: Column) -> Column:
+    return F.xxhash64(F.coalesce(doc_id, F.lit(-1)))
 
 
 def place_flags(doc_ids: DataFrame) -> np.ndarray:
-    """A flag for each of ``PLACES`` hash values that says whether one of the ids has it. Its size is fixed."""
-    flags = np.zeros(PLACES, bool)
-    flags[doc_ids.select(_place(F.col(doc_ids.columns[0])).alias("place")).distinct().toArrow().column(0).to_numpy()] = True
-    return flags
+    """Flags of fixed size that say which ids may be among those in the first column."""
+    return hash_flags(doc_ids.select(_id_hash(F.col(doc_ids.columns[0])).alias("hash")))
 
 
 def rows_by_flag(docs: DataFrame, flags: np.ndarray, wanted: bool) -> DataFrame:
@@ -120,10 +121,11 @@ def rows_by_flag(docs: DataFrame, flags: np.ndarray, wanted: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            picked = shared.value[batch.column(batch.num_columns - 1).to_numpy()] == wanted
+            picked = flagged(shared.value, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)) == wanted
             yield batch.select(range(batch.num_columns - 1)).filter(pa.array(picked))
 
-    return docs.select("*", _place(F.col("doc_id")).alias("_place")).mapInArrow(run, docs.schema)
+    unused = max(docs.columns, key=len) + "_"
+    return docs.withColumn(unused, _id_hash(F.col("doc_id"))).mapInArrow(run, docs.schema)
 
 
 def full_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -153,39 +155,44 @@ def missing(bits: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(bits, other, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, x: n + x)
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, sets: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
     """The pairs (a, b) of set ids whose shingle sets are similar enough.
 
-    The bits alone rule most of the others out, so that few hashes have to be moved.
+    The bits alone rule most of the others out, so that few hashes have to be moved. With ``nearest`` only one pair is
+    looked at for each a, that which the bits take for the most similar.
     """
     def side(name: str, column: str) -> DataFrame:
         return sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"{name}_size"), F.col(column).alias(f"{name}_{column}"))
 
     most = F.least(F.col("a_size") - missing(F.col("a_bits"), F.col("b_bits")), F.col("b_size") - missing(F.col("b_bits"), F.col("a_bits")))
     near = pairs.join(side("a", "bits"), "a").join(side("b", "bits"), "b").where(
-        100 * most >= percent * (F.col("a_size") + F.col("b_size") - most)).select("a", "b")
+        100 * most >= percent * (F.col("a_size") + F.col("b_size") - most))
+    if nearest:
+        near = near.groupBy("a").agg(F.max_by("b", F.struct(most / (F.col("a_size") + F.col("b_size") - most), "b")).alias("b"))
+    near = near.select("a", "b")
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
     return stored(near, "near-pairs").join(side("a", "tokens"), "a").join(side("b", "tokens"), "b").where(
         100 * shared >= percent * (F.col("a_size") + F.col("b_size") - shared)).select("a", "b")
 
 
 def leader_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links of sets to a leader among those with the same minimum hash, over all rounds.
+    """Links of sets to a leader, one for each set at most, among those with the same minimum hash in some round.
 
-    The leader is the set with the smallest share of its own: of near copies, the one that was changed least.
+    The leader is the set with the smallest share of its own: of near copies, the one that was changed least. These links
+    only form the groups; all others between groups are found through the matrix.
     """
     lows = sets.select("set_id", "own_share", F.posexplode("lows").alias("round", "low"))
     leaders = lows.groupBy("round", "low").agg(
         F.min_by("set_id", F.struct("own_share", F.xxhash64("set_id", "round"))).alias("b"), F.count("*").alias("members")).where("members > 1")
     leaders = stored(leaders, "leaders")  # read back, it lets Spark split a frequent hash
     pairs = lows.join(leaders, ["round", "low"]).where("set_id <> b")
-    return linked(pairs.select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct(), sets, percent)
+    return linked(pairs.select(F.col("set_id").alias("a"), "b").distinct(), sets, percent, nearest=True)
 
 
-def group_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets from different groups that the token-group matrix cannot rule out.
+def opened_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """set_id and the groups (other) in which the token-group matrix cannot rule out a link, with their ``members``.
 
-    ``sets`` has set_id, n_shingles, tokens, bits and group_id.
+    ``sets`` has set_id, n_shingles, tokens, bits and group_id. Of a group with one member that is ``member``.
     """
     size, least = F.col("n_shingles"), needed(F.col("n_shingles"), percent)
     tokens = sets.select("set_id", "group_id", F.explode("tokens").alias("token"))
@@ -210,19 +217,42 @@ def group_pairs(sets: DataFrame, percent: int) -> DataFrame:
     matrix = sets.groupBy(F.col("group_id").alias("other")).agg(
         F.array(*(F.bit_or(F.col("bits")[i]) for i in range(BITS // 64))).alias("group_bits"),
         F.count("*").alias("members"), F.min("set_id").alias("member"), F.min("n_shingles").alias("member_size"))
-    opened = stored(
+    return stored(
         near.join(sets.select("set_id", "bits"), "set_id").join(matrix, "other")
-        .where(size - missing(F.col("bits"), F.col("group_bits")) >= least)
-        .select("set_id", "n_shingles", "other", "members", "member", "member_size"), "opened-groups")
-    members = firsts.where("at < short").select(
-        F.col("set_id").alias("member"), F.col("n_shingles").alias("member_size"), F.col("group_id").alias("other"), "token")
-    of_several = opened.where("members > 1").select("set_id", "other").join(firsts, "set_id").join(members, ["other", "token"])
-    pairs = opened.where("members = 1").select("set_id", "n_shingles", "member", "member_size").unionAll(
-        of_several.select("set_id", "n_shingles", "member", "member_size"))
-    return (
-        pairs.where((size >= F.col("member_size")) & (F.col("member_size") * 100 >= size * percent))
-        .select(F.greatest("set_id", "member").alias("a"), F.least("set_id", "member").alias("b")).distinct()
-    )
+        .where((size - missing(F.col("bits"), F.col("group_bits")) >= least) & ((F.col("members") > 1) | (F.col("member_size") * 100 >= size * percent)))
+        .select("set_id", "other", "members", "member"), "opened-groups")
+
+
+def group_links(opened: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of sets with members of the groups opened for them, one at most for each block of a group.
+
+    Both sides are dealt into blocks of about ``CELL_SETS``, so no task holds a large group, and pairs never become rows.
+    """
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        asks, names = cell.column("asks").to_numpy(zero_copy_only=False), cell.column("set_id").to_numpy()
+        lists = cell.column("tokens").combine_chunks()
+        offsets, tokens = lists.offsets.to_numpy(), lists.values.to_numpy()
+        found = [[tokens[offsets[i]:offsets[i + 1]] for i in np.flatnonzero(side)] for side in (asks, ~asks)]
+        if not all(found):
+            return pa.table({"a": names[:0], "b": names[:0]})
+        shared, (a, b) = shared_counts(*found), ([len(s) for s in side] for side in found)
+        links = 100 * shared.astype(np.int64) >= percent * (np.add.outer(a, b) - shared.astype(np.int64))
+        linked_ones = links.any(axis=1)
+        return pa.table({"a": names[asks][linked_ones], "b": names[~asks][links.argmax(axis=1)[linked_ones]]})
+
+    blocks = opened.groupBy("other").agg(F.ceil(F.count("*") / CELL_SETS).alias("rows"), F.ceil(F.max("members") / CELL_SETS).alias("columns"))
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), count)
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    asking = opened.select("set_id", "other").join(blocks, "other").select("set_id", "other", block("rows").alias("row"), every("columns").alias("column"), F.lit(True).alias("asks"))
+    members = sets.select("set_id", F.col("group_id").alias("other")).join(blocks, "other").select(
+        "set_id", "other", every("rows").alias("row"), block("columns").alias("column"), F.lit(False).alias("asks"))
+    cells = asking.unionAll(members).join(sets.select("set_id", "tokens"), "set_id")
+    return cells.groupBy("other", "row", "column").applyInArrow(compare, "a long, b long")
 
 
 def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
@@ -232,7 +262,9 @@ def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     links = stored(leader_links(sets, percent), "leader-links")
     groups = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "group_id"})
     grouped = sets.drop("lows").join(groups, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
-    more = linked(group_pairs(grouped, percent), sets, percent)
+    opened = opened_groups(grouped, percent)
+    single = opened.where("members = 1").select(F.greatest("set_id", "member").alias("a"), F.least("set_id", "member").alias("b")).distinct()
+    more = linked(single, sets, percent).unionAll(group_links(opened.where("members > 1"), grouped, percent))
     found = connected_components(links.unionAll(more)).withColumnRenamed("node", "set_id")
     return described.drop("probe").join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
@@ -260,12 +292,14 @@ def keep_one_of_each(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame
     firsts = rows.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("members")).where("members > 1")
     fates = rows.join(firsts, "component").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), (place == F.col("first")).alias("stays"))
     fates = stored(fates.groupBy("_id", "_hash").agg(F.max("stays").alias("stays"), F.count("*").alias("copies")).where("not stays or copies > 1"), "dropped")
-    repeated = fates.where("stays")
-    same = (F.xxhash64("text") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    flags = place_flags(fates.select("_id"))
+    repeated, flags = fates.where("stays"), place_flags(fates.select("_id"))
+
+    def marked(texts: DataFrame, marks: DataFrame, how: str) -> DataFrame:
+        return texts.join(marks, (F.xxhash64(texts["text"]) == marks["_hash"]) & texts["doc_id"].eqNullSafe(marks["_id"]), how)
+
     return (
-        rows_by_flag(docs, flags, False).unionAll(rows_by_flag(docs, flags, True).join(fates, same, "left_anti"))
-        .unionAll(rows_by_flag(docs, place_flags(repeated.select("_id")), True).join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+        rows_by_flag(docs, flags, False).unionAll(marked(rows_by_flag(docs, flags, True), fates, "left_anti"))
+        .unionAll(marked(rows_by_flag(docs, place_flags(repeated.select("_id")), True), repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
     )
 
 

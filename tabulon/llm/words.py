@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NON_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -93,7 +93,7 @@ def _between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 
 def _room(size: int) -> int:
-    return 1 << max(20, size.bit_length())
+    return 1 << max(18, size.bit_length())
 
 
 def hash_words(texts: list, separators: bytes = WHITE_SPACE) -> Words:

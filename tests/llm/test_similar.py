@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from tabulon.llm import similar_documents
 from tabulon.llm.components import connected_components
 from tabulon.llm.similar_documents import group_similar, keep_one_of_each
 from tabulon.llm.similar_vectors import link_vectors
@@ -99,3 +100,25 @@ def test_components_of_a_long_path_and_a_star(spark):
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 150)}}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_copies_too_far_from_the_first_one_still_link_with_others(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "CELL_SETS", 7)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(90)]
+    rows = []
+    for i in range(150):  # each with some words changed, near the threshold from the original and from each other
+        words = list(base)
+        for _ in range(rng.randint(0, 4)):
+            words[rng.randrange(90)] = f"x{rng.randrange(12)}"
+        rows.append((i, " ".join(words)))
+    sets = [shingles(t) for _, t in rows]
+    expected = reached(rows, lambda i, j: 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]))
+    found = {r.doc_id: r.component_id for r in group_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(expected)) and len(set(expected)) > 3
+
+
+def test_columns_named_like_inner_ones_are_kept(spark):
+    rows = [(1, "red green blue white black", 5, 6, 7), (2, "red green blue white black", 5, 6, 7), (None, "other", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, _hash int, _place int")
+    assert Counter(map(tuple, keep_one_of_each(docs).collect())) == Counter([rows[0], rows[2]])
