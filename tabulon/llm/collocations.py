@@ -6,8 +6,9 @@ through a shorter phrase is the sum over the longer edges that begin with it and
 its count needs no second look at the texts. Where all the flow through a phrase goes on along one edge, the path does
 not branch and is compacted: only its longer phrase stays.
 
-Most sequences of words occur once or twice. So the first pass over the texts only counts hashed words and pairs, and the
-second one ends an edge before a pair that is surely too rare. No phrase that is frequent enough is missed.
+Most sequences of words occur once or twice. So two passes over the texts only count hashes: of words and pairs, and then
+of three words in a row where both pairs may be frequent. The last pass ends an edge where a pair or three words are surely
+too rare. No phrase that is frequent enough is missed.
 """
 
 from __future__ import annotations
@@ -31,15 +32,16 @@ MOST_PHRASES = 2000
 #: Characters that end a piece of text, and those that end a word within it.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_ENDS = b" \t"
-#: Hashes that a task holds before it counts equal ones.
-COUNTED_AT_ONCE = 1 << 22
+#: Bytes of text whose equal phrases are counted at once, and hashes that a task holds before it counts them.
+COUNTED_BYTES = 1_000_000
+COUNTED_AT_ONCE = 1 << 21
 
 
 def _words(batch: pa.RecordBatch) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray]]:
     """Slices of a batch of (lang, lang_hash, text): the first text's place, words, which words have their successor
     in the same piece, and each word's hash of the language."""
     ends = np.isin(np.arange(256), np.frombuffer(PIECE_ENDS, np.uint8))
-    for a, b, texts in slices(batch.column(2)):
+    for a, b, texts in slices(batch.column(2), COUNTED_BYTES):
         words = hash_words(texts, WORD_ENDS + PIECE_ENDS)
         if len(words.hashes):
             pieces = np.cumsum(ends[words.data], dtype=np.int32)[words.starts]
@@ -49,12 +51,23 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[int, Words, np.ndarray, np.n
             yield a, words, follows, np.repeat(langs, np.diff(words.bounds))
 
 
-def _pairs(words: Words, langs: np.ndarray) -> np.ndarray:
-    return np.append(rolling_hashes(words, 2), np.uint64(0)) ^ langs
+def _sequences(words: Words, langs: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each one on. The last ones of a text run into the next."""
+    return np.resize(rolling_hashes(words, length), len(langs)) ^ langs
 
 
-def _hashed_counts(texts: DataFrame) -> DataFrame:
-    """hash and count of all words and pairs of neighbouring words of each language."""
+def _triples(flags: np.ndarray, words: Words, follows: np.ndarray, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words make a pair with the next one that may be frequent, and which begin two such pairs in a row."""
+    pairs = follows & flagged(flags, _sequences(words, langs, 2))
+    return pairs, pairs & np.append(pairs[1:], False)
+
+
+def _hashed_counts(texts: DataFrame, flags: np.ndarray | None = None) -> DataFrame:
+    """hash and count of the words and pairs of neighbouring words of each language.
+
+    With the flags of those that are frequent it counts three words in a row instead, where both pairs may be frequent.
+    """
+    shared = None if flags is None else texts.sparkSession.sparkContext.broadcast(flags)
 
     def count(hashes: list[np.ndarray]) -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(hashes), return_counts=True)
@@ -64,8 +77,12 @@ def _hashed_counts(texts: DataFrame) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             for _, words, follows, langs in _words(batch):
-                held += [words.hashes ^ langs, _pairs(words, langs)[follows]]
-                size += len(held[-1]) + len(held[-2])
+                if shared is None:
+                    held += [words.hashes ^ langs, _sequences(words, langs, 2)[follows]]
+                    size += len(held[-1]) + len(held[-2])
+                else:
+                    held.append(_sequences(words, langs, 3)[_triples(shared.value, words, follows, langs)[1]])
+                    size += len(held[-1])
                 if size >= COUNTED_AT_ONCE:
                     yield count(held)
                     held, size = [], 0
@@ -76,7 +93,7 @@ def _hashed_counts(texts: DataFrame) -> DataFrame:
 
 
 def _longest_edges(texts: DataFrame, flags: np.ndarray, longest: int) -> DataFrame:
-    """lang, phrase and count of the longest edges that begin at the words of the texts, without rare pairs.
+    """lang, phrase and count of the longest edges that begin at the words of the texts, without rare parts.
 
     A rare word begins no phrase and counts for the empty one.
     """
@@ -86,11 +103,12 @@ def _longest_edges(texts: DataFrame, flags: np.ndarray, longest: int) -> DataFra
         for batch in batches:
             for first, words, follows, langs in _words(batch):
                 frequent = flagged(shared.value, words.hashes ^ langs)
-                joined = np.append(follows & flagged(shared.value, _pairs(words, langs)), np.zeros(longest, bool))
+                pairs, triples = _triples(shared.value, words, follows, langs)
+                triples = np.append(triples & flagged(shared.value, _sequences(words, langs, 3)), np.zeros(longest, bool))
                 names = langs ^ np.where(frequent, words.hashes, np.uint64(0))
                 sizes, reached = frequent.astype(np.int64), frequent
                 for k in range(1, longest):
-                    reached = reached & joined[k - 1:k - 1 + len(reached)]
+                    reached = reached & (pairs if k == 1 else triples[k - 2:k - 2 + len(reached)])
                     at = np.flatnonzero(reached)
                     names[at] = mix(names[at]) + words.hashes[at + k]
                     sizes[at] = k + 1
@@ -155,8 +173,9 @@ def mine_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int =
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"), "text")
-    frequent = _hashed_counts(texts).where(F.col("n") >= least_count)
-    edges = _longest_edges(texts, hash_flags(frequent), longest)
+    frequent = F.col("n") >= least_count
+    flags = hash_flags(_hashed_counts(texts).where(frequent))
+    edges = _longest_edges(texts, flags | hash_flags(_hashed_counts(texts, flags).where(frequent)), longest)
     flows = stored(_flows(edges, least_count), "phrase-flows")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = _compacted(_scored(flows), flows).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
