@@ -1,9 +1,9 @@
 """Passages that occur more than once in a corpus, removed everywhere but at their first place.
 
 Texts are cut into lines, and these into short units, mostly sentences. Both are known by the hash of their words,
-so case, spacing and punctuation don't count. Hashes are grouped over the whole corpus and the earliest place of each
-stays. Later ones of a whole line are removed, however short, and with them repeated paragraphs and texts. Stretches
-of other repeated units are removed if they are long enough to be more than a common phrase.
+so case, spacing and punctuation don't count; a word that is said 30 times in a row or more counts as one. Hashes are
+grouped over the whole corpus and the earliest place of each stays. Later stretches of repeated units and lines are removed
+if they are long enough to be more than chance or a common phrase, and so are texts of which every line is repeated.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tabulon.llm.similar_documents import place_flags, rows_by_flag
 from tabulon.llm.words import NON_ALPHANUMERIC, hash_words, mix, slices
 from tabulon.sources.tables import table
 
-#: Words that a removed stretch must hold where it is not made of whole repeated lines.
+#: Words that a removed stretch must hold, unless it is a whole text.
 LEAST_WORDS = 30
 
 SPANS = "array<struct<start:int,end:int,first_doc_id:bigint>>"
@@ -31,7 +31,8 @@ def cut_units(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray,
     and the first unit of each line. The first unit takes in what stands before it.
 
     A unit begins with the first word of a line and with a capitalised word that follows one that is not. So it is
-    a sentence, mostly, and a passage that was pasted into a sentence still gets units of its own.
+    a sentence, mostly, and a passage that was pasted into a sentence still gets units of its own. So does a word that is
+    said ``LEAST_WORDS`` times in a row or more, which counts once in the hashes.
     """
     words = hash_words(texts, NON_ALPHANUMERIC)
     data = words.data
@@ -43,9 +44,17 @@ def cut_units(texts: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray,
     new_line[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
     opens = new_line.copy()
     opens[1:] |= capital[1:] & ~capital[:-1]
+    again = np.append(False, words.hashes[1:] == words.hashes[:-1])[:len(opens)] & ~new_line
+    runs = np.flatnonzero(~again)
+    lengths = np.diff(np.append(runs, len(again)))
+    again &= np.repeat(lengths >= LEAST_WORDS, lengths)
+    goes_on = np.append(again[1:], False)[:len(opens)]
+    opens = (opens | goes_on | np.append(False, again[:-1])[:len(opens)]) & ~again
     begins, line_begins = np.flatnonzero(opens), np.flatnonzero(new_line)
     sizes = np.diff(np.append(begins, len(words.hashes)))
-    hashes, line_hashes = _hash_parts(words.hashes, begins), mix(~_hash_parts(words.hashes, line_begins))
+    said = np.where(goes_on, ~words.hashes, words.hashes)[~again]
+    place = np.cumsum(~again) - 1
+    hashes, line_hashes = _hash_parts(said, place[begins]), mix(~_hash_parts(said, place[line_begins]))
     line_units = np.searchsorted(begins, line_begins)
     characters = np.cumsum((data & 0xC0) != 0x80)
     bounds, line_bounds = np.searchsorted(begins, words.bounds), np.searchsorted(line_begins, words.bounds)
@@ -71,21 +80,23 @@ def _stretches(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2], edges[1::2], strict=True))
 
 
-def removed_stretches(sizes: np.ndarray, lines: np.ndarray, repeated: np.ndarray, least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
+def removed_stretches(sizes: np.ndarray, lines: np.ndarray, repeated: np.ndarray, least_words: int = LEAST_WORDS,
+                      every_line: bool = False) -> list[tuple[int, int]]:
     """First unit and the one after the last of each stretch to remove.
 
-    ``repeated`` has a flag for each unit and then for each line. Repeated lines go, and stretches of repeated units
-    that hold enough words.
+    ``repeated`` has a flag for each unit and then for each line. Stretches of repeated units and lines go if they hold
+    enough words. If all lines are repeated, or with ``every_line``, repeated lines go however short they are.
     """
-    units = repeated[:len(sizes)]
-    gone = np.repeat(repeated[len(sizes):], np.diff(np.append(lines, len(sizes))))
-    for a, b in _stretches(units):
+    by_line = repeated[len(sizes):]
+    whole_lines = np.repeat(by_line, np.diff(np.append(lines, len(sizes))))
+    gone = whole_lines & (every_line or by_line.all())
+    for a, b in _stretches(repeated[:len(sizes)] | whole_lines):
         if sizes[a:b].sum() >= least_words:
             gone[a:b] = True
     return _stretches(gone)
 
 
-def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS, every_line: bool = False) -> DataFrame:
     """doc_id, text_hash and ``removed`` of each document that repeats earlier text.
 
     ``removed`` has the start and end of each stretch in code points of the original text and the document that
@@ -114,7 +125,7 @@ def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
                 # A line in other case may be cut into units that no earlier text has.
                 line_at = {a: len(row["sizes"]) + i for i, a in enumerate(row["lines"])}
                 found.append([{"start": starts[a], "end": starts[b], "first_doc_id": first[a if a in first else line_at[a]]}
-                              for a, b in removed_stretches(np.array(row["sizes"]), np.array(row["lines"]), repeated, least_words)])
+                              for a, b in removed_stretches(np.array(row["sizes"]), np.array(row["lines"]), repeated, least_words, every_line)])
             spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_doc_id", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(found, spans)],
                                              ["doc_id", "text_hash", "removed"])
@@ -137,12 +148,12 @@ def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     )
 
 
-def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, every_line: bool = False) -> DataFrame:
     """doc_id, the text that is left and the removed spans of each document that repeats earlier text.
 
     Documents that are not in the result stay as they are.
     """
-    spans = stored(repeated_spans(docs, least_words), "repeated-spans").withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    spans = stored(repeated_spans(docs, least_words, every_line), "repeated-spans").withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     texts = rows_by_flag(docs.select("doc_id", "text"), place_flags(spans.select("_id")), True)
     pieces = F.transform(
         F.arrays_zip(F.concat(F.array(F.lit(0)), F.col("removed.end")).alias("a"),

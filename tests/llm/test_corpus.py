@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -102,12 +103,66 @@ def test_a_repeated_passage_stays_at_its_first_place(spark):
     assert rows[2][1][span.start:span.end].strip() == passage and span.first_doc_id == 1
 
 
-def test_short_lines_and_texts_go_where_they_repeat(spark):
+def test_short_texts_go_where_they_repeat_and_short_lines_on_request(spark):
     menu = "\n".join(["Home", "About us", "Contact", "Log in"])
     rows = [(1, '"A short text."'), (2, '"A short text."'), (3, f"{menu}\nfirst story"), (4, f"{menu}\nsecond story\nHome"), (5, "he said: A short text. And left"),
             (6, "!"), (7, "!"), (8, "he said Hello to All"), (9, "he said hello to all")]
-    found = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {2: "", 4: "second story\n", 9: ""}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeats(docs).collect()} == {2: "", 9: ""}
+    assert {r.doc_id: r.text for r in without_repeats(docs, every_line=True).collect()} == {2: "", 4: "second story\n", 9: ""}
+    assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_word_repeated_without_end_is_a_passage(spark):
+    rows = [(1, "start " + "ha " * 80 + "end"), (2, "Well, " + "Ha, " * 60), (3, "He said ha ha and went"), (4, "no " * 60)]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.text) for r in found] == [(2, "Well, ")]
+
+
+def plain_units(text):
+    """(first word's place, its words) of each unit and each line, by the rules in words."""
+    units, lines, before = [], [], None
+    for line in re.finditer(r"[^\n]+", text or ""):
+        words = list(re.finditer(r"[^\W_]+", line.group()))
+        if words:
+            lines.append((len(units), tuple(w.group().lower() for w in words)))
+        for i, word in enumerate(words):
+            before = words[i - 1].group() if i else ""
+            if not i or word.group()[0].isupper() and not before[0].isupper():
+                units.append((line.start() + word.start(), []))
+            units[-1][1].append(word.group().lower())
+    return units, lines
+
+
+def test_removed_passages_equal_a_plain_search(spark):
+    rng = random.Random(12)
+    vocabulary = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(600)]
+    sentences = [" ".join(rng.sample(vocabulary, rng.randint(2, 14))).capitalize() + "." for _ in range(150)]
+    rows = [(i, "".join(rng.choice(sentences) + rng.choice([" ", " ", "\n"]) for _ in range(rng.randint(0, 12)))) for i in range(120)]
+    seen_units, seen_lines, expected = set(), set(), {}
+    for doc_id, text in rows:
+        units, lines = plain_units(text)
+        flags, known_lines = [], []
+        for _, words in units:
+            flags.append(tuple(words) in seen_units)
+            seen_units.add(tuple(words))
+        for _, words in lines:
+            known_lines.append(words in seen_lines)
+            seen_lines.add(words)
+        for (start, _), (end, _), known in zip(lines, [*lines[1:], (len(units), ())][:len(lines)], known_lines, strict=True):
+            if known:
+                flags[start:end] = [True] * (end - start)
+        cuts, at = [0, *(start for start, _ in units[1:]), len(text)], 0
+        left = list(flags)
+        while at < len(flags):
+            end = next((i for i in range(at, len(flags)) if flags[i] != flags[at]), len(flags))
+            if flags[at] and sum(len(words) for _, words in units[at:end]) < 30 and not all(known_lines):
+                left[at:end] = [False] * (end - at)
+            at = end
+        if any(left):
+            expected[doc_id] = "".join(text[cuts[i]:cuts[i + 1]] for i in range(len(units)) if not left[i])
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {r.doc_id: r.text for r in found} == expected and 10 < len(expected) < 110
 
 
 def test_short_sentences_count_in_a_repeated_stretch(spark):
