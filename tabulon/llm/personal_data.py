@@ -65,6 +65,12 @@ def format_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(spans_of(kind, text) for kind in PATTERNS)))
 
 
+def with_pattern(span: Column) -> Column:
+    """A candidate's place and text with its pattern, the two words in front of it."""
+    words = F.regexp_extract(span["before"], r"(\S++\s++\S++)\s*+$", 1)
+    return F.struct(span["start"].alias("start"), span["end"].alias("end"), span["match"].alias("match"), F.lower(words).alias("pattern"))
+
+
 def learn_patterns(candidates: DataFrame, turns: int = TURNS) -> DataFrame:
     """Patterns that mark identifiers, from (pattern, match, seed) rows.
 
@@ -95,12 +101,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     path = fresh_dir(spark, "personal-data")
     docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row"), format_spans(text).alias("formats"),
-        F.when(hint, match_spans(text, CANDIDATE)).alias("candidates"),
+        F.when(hint, F.transform(match_spans(text, CANDIDATE), with_pattern)).alias("candidates"),
     ).write.parquet(path)
     scanned = spark.read.parquet(path)
-    before = F.lower(F.regexp_extract(F.col("c.before"), r"(\S+\s+\S+)\s*$", 1))
     found = scanned.select("row", "formats", F.explode("candidates").alias("c")).select(
-        "row", F.col("c.start").alias("start"), F.col("c.end").alias("end"), F.col("c.match").alias("match"), before.alias("pattern"),
+        "row", F.col("c.start").alias("start"), F.col("c.end").alias("end"), F.col("c.match").alias("match"), F.col("c.pattern").alias("pattern"),
         F.exists("formats", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start"))).alias("seed"))
     more = (
         found.where("not seed").join(learn_patterns(found), "pattern").groupBy("row")

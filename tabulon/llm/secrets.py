@@ -36,6 +36,8 @@ CANDIDATE = "|".join([
 HINT = r"[0-9=:]|AKIA|ASIA|gh[pousr]_"
 TEST_PLACES = r"(?i)test|example|sample|docs?(/|$)"
 FEATURES = ["length", "digit_share", "kind_changes", "upper_share", "word_share", "from_test_place", "announced", "assigned", "quoted", "known_form"]
+#: How far before a candidate a word announces it, in characters.
+NEAR_CHARS = 48
 #: Most labelled findings of either label that the forest is fitted on.
 MOST_LABELLED = 5_000
 LEAST_CHANCE = 0.5
@@ -62,7 +64,7 @@ def find_candidates(docs: DataFrame, place: str = "source") -> DataFrame:
     text = F.col("text")
     spans = F.when(text.rlike(HINT), match_spans(text, CANDIDATE, through=True))
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(place).cast("string").alias("place"), F.explode(spans).alias("s"))
-    match, before = F.col("match"), F.col("before")
+    match, before = F.col("match"), F.right("before", F.lit(NEAR_CHARS))
     return found.select("doc_id", "text_hash", "place", "s.*").withColumns({
         "length": F.length(match).cast("double"), "digit_share": share_of(match, "[0-9]"), "kind_changes": kind_changes(match),
         "upper_share": share_of(match, "[A-Z]"), "word_share": share_of(F.lower(match), "|".join(COMMON_WORDS)),
