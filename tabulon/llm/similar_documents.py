@@ -58,22 +58,35 @@ def bit_row(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flags).view(np.int64)
 
 
-def describe_sets(docs: DataFrame, probe_percent: int = PROBE_PERCENT) -> DataFrame:
-    """doc_id, text_hash, n_shingles, set_id and the first hashes of each row's shingle set. Empty sets have a null set_id."""
+def describe_sets(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, n_shingles and set_id of each row's shingle set. Empty sets have a null set_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, texts in slices(batch.column(2)):
                 sets = shingle_sets(hash_words(texts), WORDS)
-                probes = [_as_long(s[:-(-len(s) * probe_percent // 100)]) for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array(probes, pa.list_(pa.int64())),
-                ], ["doc_id", "text_hash", "n_shingles", "set_id", "probe"])
+                ], ["doc_id", "text_hash", "n_shingles", "set_id"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, set_id long, probe array<long>")
+        run, "doc_id long, text_hash long, n_shingles long, set_id long")
+
+
+def first_hashes(docs: DataFrame, probe_percent: int = PROBE_PERCENT) -> DataFrame:
+    """set_id and token, one row for each of the first hashes of every set. They are cheaper to compute again than to store."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, texts in slices(batch.column(0)):
+                sets = [s for s in shingle_sets(hash_words(texts), WORDS) if len(s)]
+                if sets:
+                    firsts = [s[:-(-len(s) * probe_percent // 100)] for s in sets]
+                    owners = np.repeat(np.array([set_id(s) for s in sets]), [len(f) for f in firsts])
+                    yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(_as_long(np.concatenate(firsts)))], ["set_id", "token"])
+
+    return docs.select("text").mapInArrow(run, "set_id long, token long")
 
 
 def most_private(size: Column, percent: int, probe_percent: int = PROBE_PERCENT) -> Column:
@@ -86,13 +99,13 @@ def most_private(size: Column, percent: int, probe_percent: int = PROBE_PERCENT)
     return F.greatest(size - needed(size, percent), pushed_out)
 
 
-def possible_sets(described: DataFrame, percent: int) -> DataFrame:
+def possible_sets(described: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """Sets that enough other sets share shingles with, judged by their first hashes.
 
     Returns set_id, n_shingles, one doc_id that has it, and ``own_share``, how much of it no other set has.
     """
     private = (
-        described.select("set_id", F.explode("probe").alias("token")).groupBy("token")
+        firsts.groupBy("token")
         .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other")).where("set_id = other")
         .groupBy("set_id").agg(F.count("*").alias("private"))
     )
@@ -258,7 +271,7 @@ def group_links(opened: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, text_hash, n_shingles and component of every row. Rows without words have a null component."""
     described = stored(describe_sets(docs), "shingle-sets")
-    sets = stored(full_sets(docs, stored(possible_sets(described, percent), "possible-sets")), "full-sets")
+    sets = stored(full_sets(docs, stored(possible_sets(described, first_hashes(docs), percent), "possible-sets")), "full-sets")
     links = stored(leader_links(sets, percent), "leader-links")
     groups = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "group_id"})
     grouped = sets.drop("lows").join(groups, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
@@ -266,7 +279,7 @@ def grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     single = opened.where("members = 1").select(F.greatest("set_id", "member").alias("a"), F.least("set_id", "member").alias("b")).distinct()
     more = linked(single, sets, percent).unionAll(group_links(opened.where("members > 1"), grouped, percent))
     found = connected_components(links.unionAll(more)).withColumnRenamed("node", "set_id")
-    return described.drop("probe").join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    return described.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
 def group_similar(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
