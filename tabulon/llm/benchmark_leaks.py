@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.words import NON_ALPHANUMERIC, hash_words, rolling_hashes, slices
+from tabulon.llm.words import NON_ALPHANUMERIC, hash_words, map_batches, rolling_hashes, slices
 from tabulon.sources.tables import table
 
 LEAST_RUN = 5
@@ -125,7 +125,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_run: int = LEAST_RUN
                                      [dict(zip(("doc_word", "item_word", "words"), t, strict=True)) for t in tiles]))
                 yield pa.RecordBatch.from_pylist([dict(zip(LEAKS.names, row, strict=True)) for row in rows], LEAKS)
 
-        part = docs.select("doc_id", "text").mapInArrow(run, LEAK_SCHEMA)
+        part = docs.select("doc_id", "text").transform(map_batches, run, LEAK_SCHEMA)
         found = part if found is None else found.unionAll(part)
     return found
 
@@ -151,7 +151,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_run: int = LEAST_RUN
                     clean[[a + text for text, _, _ in shared.value.leaks(texts)]] = False
                 yield batch.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = docs.transform(map_batches, run, docs.schema)
     return docs
 
 

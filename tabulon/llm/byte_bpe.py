@@ -18,14 +18,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.llm.words import slices
+from tabulon.llm.words import map_batches, slices
 from tabulon.sources.tables import table
 
 ENCODED_SCHEMA = "doc_id long, ids array<int>, piece_starts array<int>"
@@ -139,7 +137,10 @@ def piece_starts(texts: list[str]) -> list[np.ndarray]:
 
 
 class ByteBpe(dict):
-    """Token ids of pieces as little-endian bytes, merged on first use. Holds ``CACHE_PIECES`` pieces at most."""
+    """Token ids of pieces as little-endian bytes, merged on first use. Holds ``CACHE_PIECES`` pieces at most.
+
+    As a broadcast, it outlives a task in its Python worker, and goes when the worker turns to other work.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -212,17 +213,6 @@ def load_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(row[0]): int(row[1]) for row in rows if row}
 
 
-_coders: dict[str, ByteBpe] = {}
-
-
-def _coder(shared: Broadcast, key: str) -> ByteBpe:
-    """The coder of this Python worker for one table of ranks, so that its cache outlives a task."""
-    if key not in _coders:
-        _coders.clear()
-        _coders[key] = ByteBpe(shared.value)
-    return _coders[key]
-
-
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
     for batch in batches:
         for a, b, texts in slices(batch.column(1)):
@@ -232,10 +222,10 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[s
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode ``text`` of every row. Returns doc_id, ids and piece_starts, which holds the character offset of
     each piece. A null or empty text has no ids. Other columns are ignored."""
-    shared, key = docs.sparkSession.sparkContext.broadcast(ranks), uuid4().hex
+    shared = docs.sparkSession.sparkContext.broadcast(ByteBpe(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared, key)
+        coder = shared.value
         for doc_ids, texts in _texts(batches):
             ids, starts = zip(*coder.encode(texts), strict=True)
             yield pa.RecordBatch.from_arrays([
@@ -243,28 +233,28 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 pa.array([x.astype(np.int32) for x in starts], pa.list_(pa.int32())),
             ], ["doc_id", "ids", "piece_starts"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, ENCODED_SCHEMA)
+    return docs.select("doc_id", "text").transform(map_batches, run, ENCODED_SCHEMA)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Turn ``ids`` back into text. Returns doc_id and text; bytes that are no UTF-8 become U+FFFD."""
-    shared, key = encoded.sparkSession.sparkContext.broadcast(ranks), uuid4().hex
+    shared = encoded.sparkSession.sparkContext.broadcast(ByteBpe(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared, key)
+        coder = shared.value
         for batch in batches:
             texts = [coder.decode(np.array(ids or [], "<u4")).decode("utf-8", "replace") for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+    return encoded.select("doc_id", "ids").transform(map_batches, run, "doc_id long, text string")
 
 
 def encoding_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode each text, decode the ids again and return the SHA-256 digests of both, with the token count."""
-    shared, key = docs.sparkSession.sparkContext.broadcast(ranks), uuid4().hex
+    shared = docs.sparkSession.sparkContext.broadcast(ByteBpe(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared, key)
+        coder = shared.value
         for doc_ids, texts in _texts(batches):
             ids = [x for x, _ in coder.encode(texts)]
             yield pa.RecordBatch.from_arrays([
@@ -273,7 +263,7 @@ def encoding_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 pa.array([hashlib.sha256(coder.decode(x)).hexdigest() for x in ids], pa.string()),
             ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, DIGEST_SCHEMA)
+    return docs.select("doc_id", "text").transform(map_batches, run, DIGEST_SCHEMA)
 
 
 def run_encoding_digests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.sets import shared_counts
 from tabulon.llm.components import connected_components, stored
 from tabulon.llm.flags import flagged, hash_flags
-from tabulon.llm.words import hash_words, mix, shingle_sets, slices
+from tabulon.llm.words import hash_words, map_batches, mix, shingle_sets, slices
 from tabulon.sources.tables import table
 
 WORDS = 5
@@ -70,8 +70,8 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                     pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                 ], ["doc_id", "text_hash", "n_shingles", "set_id"])
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, set_id long")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").transform(
+        map_batches, run, "doc_id long, text_hash long, n_shingles long, set_id long")
 
 
 def first_hashes(docs: DataFrame, probe_percent: int = PROBE_PERCENT) -> DataFrame:
@@ -86,7 +86,7 @@ def first_hashes(docs: DataFrame, probe_percent: int = PROBE_PERCENT) -> DataFra
                     owners = np.repeat(np.array([set_id(s) for s in sets]), [len(f) for f in firsts])
                     yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(_as_long(np.concatenate(firsts)))], ["set_id", "token"])
 
-    return docs.select("text").mapInArrow(run, "set_id long, token long")
+    return docs.select("text").transform(map_batches, run, "set_id long, token long")
 
 
 def most_private(size: Column, percent: int, probe_percent: int = PROBE_PERCENT) -> Column:
@@ -138,7 +138,7 @@ def rows_by_flag(docs: DataFrame, flags: np.ndarray, wanted: bool) -> DataFrame:
             yield batch.select(range(batch.num_columns - 1)).filter(pa.array(picked))
 
     unused = max(docs.columns, key=len) + "_"
-    return docs.withColumn(unused, _id_hash(F.col("doc_id"))).mapInArrow(run, docs.schema)
+    return docs.withColumn(unused, _id_hash(F.col("doc_id"))).transform(map_batches, run, docs.schema)
 
 
 def full_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def full_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     texts = rows_by_flag(docs.select("doc_id", "text"), place_flags(holders), True)
     texts = texts.join(holders, F.coalesce("doc_id", F.lit(-1)) == F.col("_holder"), "left_semi").select("text")
     return (
-        texts.mapInArrow(run, "set_id long, tokens array<long>, bits array<long>, lows array<long>")
+        texts.transform(map_batches, run, "set_id long, tokens array<long>, bits array<long>, lows array<long>")
         .dropDuplicates(["set_id"]).join(sets.select("set_id", "n_shingles", "own_share"), "set_id")
     )
 

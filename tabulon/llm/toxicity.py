@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm.words import NON_ALPHANUMERIC, hash_words, mix, slices
+from tabulon.llm.words import NON_ALPHANUMERIC, hash_words, map_batches, mix, slices
 from tabulon.sources.tables import table
 
 PREFIXES = (3, 4, 5)
@@ -142,7 +142,7 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None,
     )
     sample = (
         docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("positive", "text")
-        .mapInArrow(_distinct_features, "positive boolean, features array<int>").toArrow()
+        .transform(map_batches, _distinct_features, "positive boolean, features array<int>").toArrow()
     )
     kinds = sample.column("positive").to_pylist()
     texts = [x.values.to_numpy().view(np.uint32) for x in sample.column("features")]
@@ -161,7 +161,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
                     [batch.column(0).slice(a, b - a), pa.array(score_texts(texts, shared.value), pa.float64())],
                     ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return docs.select("doc_id", "text").transform(map_batches, run, "doc_id long, score double")
 
 
 def drop_toxic(docs: DataFrame, model: Model, reject_at: float = REJECT_AT) -> DataFrame:
@@ -173,7 +173,7 @@ def drop_toxic(docs: DataFrame, model: Model, reject_at: float = REJECT_AT) -> D
             for a, b, texts in slices(batch.column(at)):
                 yield batch.slice(a, b - a).filter(pa.array(score_texts(texts, shared.value) < reject_at))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.transform(map_batches, run, docs.schema)
 
 
 def run_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

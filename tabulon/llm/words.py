@@ -6,19 +6,23 @@ running sum, so the cost does not depend on how the words are spread over the te
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes that end a word: white space, or everything but ASCII letters, digits and non-ASCII characters.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NON_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
 SLICE_BYTES = 250_000
+#: Bytes of the batches that Spark sends to Python, unless the session sets its own limit.
+BATCH_BYTES = 4_000_000
+BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -43,6 +47,16 @@ class Words:
         return _between(self.sums, self.starts, np.minimum(self.ends, self.starts + size))
 
 
+def map_batches(rows: DataFrame, run: Callable, schema) -> DataFrame:
+    """``mapInArrow`` with batches of limited size, so that memory does not grow with the length of the texts.
+
+    The limit stays set for later queries of the session. It changes no results.
+    """
+    if rows.sparkSession.conf.get(BATCH_KEY, None) is None:
+        rows.sparkSession.conf.set(BATCH_KEY, str(BATCH_BYTES))
+    return rows.mapInArrow(run, schema)
+
+
 def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, list]]:
     """A column of texts in ranges of about ``most_bytes``: start, end and the texts as Python strings.
 
