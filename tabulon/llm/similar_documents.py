@@ -35,6 +35,8 @@ LEADER_ROUNDS = 4
 BITS = 2048
 #: Sets of each side that are compared in one task.
 CELL_SETS = 1000
+#: Sets that share a shingle are paired as rows up to this number, and compared in blocks inside tasks beyond it.
+MOST_PAIRED = 32
 
 
 def needed(size: Column, percent: int) -> Column:
@@ -142,11 +144,16 @@ def rows_by_flag(docs: DataFrame, flags: np.ndarray, wanted: bool) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """set_id, n_shingles, own_share, hashes, bits and ``LEADER_ROUNDS`` minimum hashes of the given sets, one row each."""
+    """set_id, n_shingles, own_share, hashes, bits and ``LEADER_ROUNDS`` minimum hashes of the given sets, one row each.
+
+    Texts are read again where their doc_id may be that of a set's holder. They are not moved, only their hashes are.
+    """
+    holders = docs.sparkSession.sparkContext.broadcast(place_flags(sets.select("holder")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, texts in slices(batch.column(0)):
+            held = flagged(holders.value, batch.column(1).to_numpy().view(np.uint64))
+            for _, _, texts in slices(batch.column(0).filter(pa.array(held))):
                 found = [s for s in shingle_sets(hash_words(texts), WORDS) if len(s)]
                 lows = [[int(_as_long(mix(s ^ np.uint64(r + 1)).min(keepdims=True))[0]) for r in range(LEADER_ROUNDS)] for s in found]
                 yield pa.RecordBatch.from_arrays([
@@ -154,11 +161,9 @@ def full_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
                     pa.array([bit_row(s) for s in found], pa.list_(pa.int64())), pa.array(lows, pa.list_(pa.int64())),
                 ], ["set_id", "tokens", "bits", "lows"])
 
-    holders = sets.select(F.col("holder").alias("_holder")).distinct()
-    texts = rows_by_flag(docs.select("doc_id", "text"), place_flags(holders), True)
-    texts = texts.join(holders, F.coalesce("doc_id", F.lit(-1)) == F.col("_holder"), "left_semi").select("text")
     return (
-        texts.transform(map_batches, run, "set_id long, tokens array<long>, bits array<long>, lows array<long>")
+        docs.select("text", _id_hash(F.col("doc_id")).alias("place"))
+        .transform(map_batches, run, "set_id long, tokens array<long>, bits array<long>, lows array<long>")
         .dropDuplicates(["set_id"]).join(sets.select("set_id", "n_shingles", "own_share"), "set_id")
     )
 
@@ -168,6 +173,11 @@ def missing(bits: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(bits, other, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, x: n + x)
 
 
+def most_shared(size: Column, bits: Column, other_size: Column, other_bits: Column) -> Column:
+    """The most shingles that two sets can share, judged by their sizes and bits."""
+    return F.least(size - missing(bits, other_bits), other_size - missing(other_bits, bits))
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
     """The pairs (a, b) of set ids whose shingle sets are similar enough.
 
@@ -177,7 +187,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int, nearest: bool = Fals
     def side(name: str, column: str) -> DataFrame:
         return sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"{name}_size"), F.col(column).alias(f"{name}_{column}"))
 
-    most = F.least(F.col("a_size") - missing(F.col("a_bits"), F.col("b_bits")), F.col("b_size") - missing(F.col("b_bits"), F.col("a_bits")))
+    most = most_shared(F.col("a_size"), F.col("a_bits"), F.col("b_size"), F.col("b_bits"))
     near = pairs.join(side("a", "bits"), "a").join(side("b", "bits"), "b").where(
         100 * most >= percent * (F.col("a_size") + F.col("b_size") - most))
     if nearest:
@@ -221,19 +231,69 @@ def opened_groups(sets: DataFrame, percent: int) -> DataFrame:
     # not the smaller one must share one of an even shorter list of the other's.
     rarest = F.slice("ranked", F.lit(1), (F.size("ranked") - least + 1).cast("int"))
     short = F.size("ranked") - F.ceil(2 * percent * size / (100 + percent)) + 1
-    firsts = stored(ranked.select("set_id", "n_shingles", "group_id", rarest["token"].alias("first"), short.alias("short")), "rarest-shingles")
-    firsts = firsts.select("set_id", "n_shingles", "group_id", "short", F.posexplode("first").alias("at", "token"))
-    columns = firsts.where("at < short").select(F.col("group_id").alias("other"), "token", F.col("n_shingles").alias("least_size"))
-    columns = columns.groupBy("other", "token").agg(F.min("least_size").alias("least_size"))
-    near = firsts.join(columns, "token").where((F.col("group_id") != F.col("other")) & (size >= F.col("least_size")))
-    near = near.select("set_id", "n_shingles", "other").distinct()
-    matrix = sets.groupBy(F.col("group_id").alias("other")).agg(
+    firsts = stored(ranked.select(
+        "set_id", "n_shingles", "group_id", rarest["token"].alias("first"), short.alias("short"),
+        F.size(F.filter(rarest, lambda x: x["holders"] <= MOST_PAIRED)).alias("rare")), "rarest-shingles")
+    firsts = firsts.select("set_id", "n_shingles", "group_id", "short", "rare", F.posexplode("first").alias("at", "token"))
+
+    def columns(shingles: DataFrame) -> DataFrame:
+        lists = shingles.where("at < short").select(F.col("group_id").alias("other"), "token", F.col("n_shingles").alias("least_size"))
+        return lists.groupBy("other", "token").agg(F.min("least_size").alias("least_size"))
+
+    matrix = stored(sets.groupBy(F.col("group_id").alias("other")).agg(
         F.array(*(F.bit_or(F.col("bits")[i]) for i in range(BITS // 64))).alias("group_bits"),
-        F.count("*").alias("members"), F.min("set_id").alias("member"), F.min("n_shingles").alias("member_size"))
-    return stored(
-        near.join(sets.select("set_id", "bits"), "set_id").join(matrix, "other")
-        .where((size - missing(F.col("bits"), F.col("group_bits")) >= least) & ((F.col("members") > 1) | (F.col("member_size") * 100 >= size * percent)))
-        .select("set_id", "other", "members", "member"), "opened-groups")
+        F.count("*").alias("members"), F.min("set_id").alias("member"), F.min("n_shingles").alias("member_size")), "group-matrix")
+    most = most_shared(size, F.col("bits"), F.col("member_size"), F.col("group_bits"))
+    rare, frequent = firsts.where("at < rare"), firsts.where("at >= rare")
+    near = rare.join(columns(rare), "token").where((F.col("group_id") != F.col("other")) & (size >= F.col("least_size")))
+    near = (
+        near.select("set_id", "n_shingles", "other").distinct().join(sets.select("set_id", "bits"), "set_id").join(matrix, "other")
+        .where(F.when(F.col("members") > 1, size - missing(F.col("bits"), F.col("group_bits")) >= least)
+               .otherwise(100 * most >= percent * (size + F.col("member_size") - most)))
+        .select("set_id", "other")
+    )
+    more = compare_bits(frequent.join(sets.select("set_id", "bits"), "set_id"), columns(frequent).join(matrix, "other"), percent)
+    return stored(near.unionAll(more).distinct().join(matrix.select("other", "members", "member"), "other"), "opened-groups")
+
+
+def _blocks(rows: DataFrame, key: str) -> DataFrame:
+    """token and the number of blocks, of about ``CELL_SETS`` each, into which its rows are dealt."""
+    return rows.groupBy("token").agg(F.ceil(F.count("*") / CELL_SETS).alias(key))
+
+
+def compare_bits(asking: DataFrame, columns: DataFrame, percent: int) -> DataFrame:
+    """set_id and the groups (other) whose bits cannot rule out a link, among those that share a frequent shingle.
+
+    ``asking`` has a row for each shingle of a set, ``columns`` one for each of a group. Both are dealt into blocks, and only
+    what is found becomes a row.
+    """
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        asks = cell.column("asks").to_numpy(zero_copy_only=False)
+        names, groups, sizes, leasts = (cell.column(c).to_numpy() for c in ("name", "group_id", "size", "least_size"))
+        bits = np.unpackbits(cell.column("bits").combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(asks), -1), axis=1).astype(np.float32)
+        common, held = bits[asks] @ bits[~asks].T, bits.sum(axis=1)
+        size, other = sizes[asks][:, None], sizes[~asks][None, :]
+        most = size - held[asks][:, None] + common
+        most = np.where(other > 0, np.minimum(most, other - held[~asks] + common), most)
+        union = np.where(other > 0, size + other - most, size)
+        a, b = np.nonzero((100 * most >= percent * union) & (groups[asks][:, None] != groups[~asks]) & (size >= leasts[~asks]))
+        return pa.table({"set_id": names[asks][a], "other": groups[~asks][b]})
+
+    counts = _blocks(asking, "rows").join(_blocks(columns, "columns"), "token")
+
+    def side(rows: DataFrame, asks: bool, name: str, group: str, length: Column, least: Column, bits: str) -> DataFrame:
+        own, across = ("rows", "columns") if asks else ("columns", "rows")
+        dealt = rows.join(counts, "token").select(
+            "token", F.pmod(F.xxhash64(name), own).alias("own"), F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias("across"),
+            F.lit(asks).alias("asks"), F.col(name).alias("name"), F.col(group).alias("group_id"), length.alias("size"), least.alias("least_size"), F.col(bits).alias("bits"))
+        return dealt.withColumnsRenamed({"own": "row", "across": "column"} if asks else {"own": "column", "across": "row"})
+
+    # A group of several sets has no size of its own: what its members' sizes allow is seen when it is opened.
+    length = F.when(F.col("members") > 1, F.lit(0).cast("long")).otherwise(F.col("member_size"))
+    cells = side(asking, True, "set_id", "group_id", F.col("n_shingles"), F.lit(0).cast("long"), "bits").unionByName(
+        side(columns, False, "other", "other", length, F.col("least_size"), "group_bits"))
+    return cells.groupBy("token", "row", "column").applyInArrow(compare, "set_id long, other long")
 
 
 def group_links(opened: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

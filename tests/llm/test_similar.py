@@ -122,3 +122,20 @@ def test_columns_named_like_inner_ones_are_kept(spark):
     rows = [(1, "red green blue white black", 5, 6, 7), (2, "red green blue white black", 5, 6, 7), (None, "other", None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, _hash int, _place int")
     assert Counter(map(tuple, keep_one_of_each(docs).collect())) == Counter([rows[0], rows[2]])
+
+
+def test_sets_that_share_much_but_do_not_link_are_not_paired_as_rows(spark, monkeypatch):
+    stored, counts = similar_documents.stored, {}
+
+    def counted(frame, label):
+        found = stored(frame, label)
+        counts[label] = found.count()
+        return found
+
+    monkeypatch.setattr(similar_documents, "stored", counted)
+    common = " ".join(f"w{i}" for i in range(84))  # 80 shingles, and 21 more in each text: a similarity of two thirds
+    parts = [" ".join(f"x{i}y{j}" for j in range(20)) for i in range(60)]
+    rows = [(i, f"{common} {part}") for i, part in enumerate(parts)] + [(100 + i, f"{part} z") for i, part in enumerate(parts)]
+    found = group_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**{i: i for i in range(60)}, **{100 + i: 100 + i for i in range(60)}}
+    assert counts["rarest-shingles"] >= 60 and counts["opened-groups"] < 60
