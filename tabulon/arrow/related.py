@@ -4,6 +4,9 @@ Articles are sorted by the size of their vocabulary and cut into blocks. Each bl
 gives every article some neighbours, and so a similarity that any further one must reach. Two vocabularies can't be more
 similar than the smaller is to the larger, which rules out many pairs of blocks. The rest are compared block by block
 inside tasks, and each returns only the neighbours that may still count. No neighbour is missed.
+
+A task gets a pair of strips, each of many blocks. There are few strips, so an article is sent to few tasks however many
+articles there are.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from tabulon.sources.snapshots import save_snapshot
 from tabulon.sources.tables import table
 
 BLOCK_ARTICLES = 1024
+#: Strips into which the blocks are joined, unless a strip would exceed ``STRIP_BLOCKS``, which bounds a task's memory.
+STRIPS = 8
+STRIP_BLOCKS = 32
 
 
 def best_neighbours(ids: np.ndarray, others: np.ndarray, similarity: np.ndarray, least: np.ndarray, k: int) -> Iterator[tuple]:
@@ -35,30 +41,43 @@ def best_neighbours(ids: np.ndarray, others: np.ndarray, similarity: np.ndarray,
             yield ids[i], others[j], row[j]
 
 
-def _compare(articles: DataFrame, cells: DataFrame, k: int) -> DataFrame:
-    """id, related_id and similarity of the k best neighbours that each article has within each cell, a pair of blocks."""
+def _compare(articles: DataFrame, cells: DataFrame, k: int, within: bool) -> DataFrame:
+    """id, related_id and similarity of the k best neighbours that each article has within each cell, a pair of strips.
+
+    Blocks are compared with themselves if ``within``, else only with others.
+    """
 
     def run(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
-        ids, sizes, least = (cell.column(c).to_numpy() for c in ("id", "size", "least"))
+        ids, sizes, least, block, strip = (cell.column(c).to_numpy() for c in ("id", "size", "least", "block", "strip"))
         lists = cell.column("words").combine_chunks()
         offsets, words = lists.offsets.to_numpy(), lists.values.to_numpy()
-        sets = [words[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        first = cell.column("block").to_numpy() == cell.column("low").to_numpy()
-        a = np.flatnonzero(first)
-        b = a if first.all() else np.flatnonzero(~first)
-        shared = shared_counts([sets[i] for i in a], [sets[i] for i in b]).astype(float)
-        if b is a:
-            np.fill_diagonal(shared, 0)
-        similarity = shared / (sizes[a][:, None] + sizes[b][None, :] - shared)
-        found = list(best_neighbours(ids[a], ids[b], similarity, least[a], k))
-        if b is not a:
-            found += best_neighbours(ids[b], ids[a], similarity.T, least[b], k)
+        least, best = least.copy(), np.zeros((len(ids), k))
+        rows = {int(b): np.flatnonzero(block == b) for b in np.unique(block)}
+        low, high = (np.unique(block[strip == cell.column(c)[0].as_py()]).tolist() for c in ("low", "high"))
+        pairs = [(a, b) for a in low for b in high if a < b or within and a == b]
+        found = []
+        for a, b in sorted(pairs, key=lambda pair: pair[1] - pair[0]):  # similar sizes first, as they raise what is least
+            a, b = rows[a], rows[b]
+            if min(sizes[a].max(), sizes[b].min()) / sizes[b].min() < min(least[a].min(), least[b].min()):
+                continue
+            shared = shared_counts(*([words[offsets[i]:offsets[i + 1]] for i in side] for side in (a, b))).astype(float)
+            if a is b:
+                np.fill_diagonal(shared, 0)
+            similarity = shared / (sizes[a][:, None] + sizes[b][None, :] - shared)
+            for side, others, values in ((a, b, similarity), (b, a, similarity.T))[:1 if a is b else 2]:
+                found += best_neighbours(ids[side], ids[others], values, least[side], k)
+                top = np.partition(values, max(0, values.shape[1] - k), axis=1)[:, -k:]
+                best[side] = np.sort(np.hstack([best[side], top]), axis=1)[:, -k:]
+                least[side] = np.maximum(least[side], best[side][:, 0])
         columns = zip(*found, strict=True) if found else ([], [], [])
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["id", "related_id", "similarity"])
+        result = pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["id", "related_id", "similarity"])
+        result = result.sort_by([("id", "ascending"), ("similarity", "descending"), ("related_id", "ascending")])
+        owners = result.column("id").to_numpy()
+        return result.filter(pa.array(np.arange(len(owners)) - np.searchsorted(owners, owners) < k))
 
-    sides = cells.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
-    return articles.join(sides, "block").groupBy("low", "high").applyInArrow(run, "id long, related_id long, similarity double")
+    sides = cells.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("strip"))
+    return articles.join(sides, "strip").groupBy("low", "high").applyInArrow(run, "id long, related_id long, similarity double")
 
 
 def related_articles(articles: DataFrame, k: int = 5) -> DataFrame:
@@ -74,19 +93,23 @@ def related_articles(articles: DataFrame, k: int = 5) -> DataFrame:
     dealt = sized.repartitionByRange(blocks, "size", "id").withColumn("block", F.spark_partition_id().cast("long"))
     dealt = save_snapshot(dealt, fresh_dir(spark, "vocabulary-blocks"))
 
-    own = dealt.select("block").distinct().select(F.col("block").alias("low"), F.col("block").alias("high"))
-    near = save_snapshot(_compare(dealt.withColumn("least", F.lit(0.0)), own, k), fresh_dir(spark, "near-articles"))
+    own = dealt.select(F.col("block").alias("low"), F.col("block").alias("high")).distinct()
+    near = _compare(dealt.withColumns({"least": F.lit(0.0), "strip": F.col("block")}), own, k, within=True)
+    near = save_snapshot(near, fresh_dir(spark, "near-articles"))
     least = near.groupBy("id").agg(F.when(F.count("*") == k, F.min("similarity")).otherwise(0.0).alias("least"))
-    bounded = dealt.join(least, "id", "left").withColumn("least", F.coalesce("least", F.lit(0.0)))
-
-    ranges = bounded.groupBy("block").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("least").alias("least"))
-    last = dealt.agg(F.max("block").alias("last")).scalar()
-    low = ranges.withColumn("last", last).where("block < last").select(
-        F.col("block").alias("low"), F.col("largest").alias("low_size"), F.col("least").alias("low_least"), F.explode(F.sequence(F.col("block") + 1, "last")).alias("high"))
-    high = ranges.select(F.col("block").alias("high"), F.col("smallest").alias("high_size"), F.col("least").alias("high_least"))
+    strip_blocks = min(STRIP_BLOCKS, -(-blocks // STRIPS))
+    bounded = dealt.join(least, "id", "left").withColumns({
+        "least": F.coalesce("least", F.lit(0.0)), "strip": F.floor(F.col("block") / strip_blocks)})
+
+    ranges = bounded.groupBy("strip").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("least").alias("least"))
+    low = ranges.select(
+        F.col("strip").alias("low"), F.col("largest").alias("low_size"), F.col("least").alias("low_least"),
+        F.explode(F.sequence("strip", F.lit((blocks - 1) // strip_blocks))).alias("high"))
+    high = ranges.select(F.col("strip").alias("high"), F.col("smallest").alias("high_size"), F.col("least").alias("high_least"))
     cells = low.join(high, "high").where(F.least("low_size", "high_size") / F.col("high_size") >= F.least("low_least", "high_least")).select("low", "high")
 
-    best = top_n_per_group(near.unionByName(_compare(bounded, cells, k)), ["id"], [F.desc("similarity"), F.col("related_id")], k)
+    more = _compare(bounded, cells, k, within=False)
+    best = top_n_per_group(near.unionByName(more), ["id"], [F.desc("similarity"), F.col("related_id")], k)
     titles = articles.select(F.col("id").alias("related_id"), F.col("title").alias("related_title"))
     return best.join(titles, "related_id").select("id", "rank", "related_id", "related_title", "similarity")
 

@@ -42,6 +42,20 @@ def test_related_articles_over_many_blocks_equal_brute_force(spark, monkeypatch)
     assert related_articles(articles.limit(0)).count() == 0
 
 
+def test_each_article_is_sent_to_few_tasks_however_many_blocks_there_are(spark, monkeypatch):
+    monkeypatch.setattr(related, "BLOCK_ARTICLES", 5)
+    compare, sent = related._compare, []
+
+    def counted(articles, cells, *rest, **named):
+        sent.append(cells.count())
+        return compare(articles, cells, *rest, **named)
+
+    monkeypatch.setattr(related, "_compare", counted)
+    texts = [" ".join(f"word{chr(97 + i % 26)}{chr(97 + j)}" for j in range(1 + i % 9)) for i in range(150)]
+    related_articles(spark.createDataFrame([(i, "title", t) for i, t in enumerate(texts)], "id long, title string, text string"))
+    assert sent[0] > 20 and sent[1] <= 36  # pairs of 8 strips
+
+
 def test_spells_of_one_half_one_by_one():
     events = [("Pass", "a", 1.0), ("Duel", "b", 2.0), ("Shot", "a", 3.0), ("Pass", "b", 4.0), ("Foul", "a", 5.0), ("Foul", "b", 5.5), ("Pass", "b", 6.0), ("Free Kick", "a", 7.0)]
     half, found = Spells(), []
