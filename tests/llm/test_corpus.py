@@ -97,7 +97,10 @@ def test_a_repeated_passage_stays_at_its_first_place(spark):
     rows = [(1, f"{own[0]} {passage} End"), (2, f"{own[1]} {passage.upper()}"), (3, f"{own[2]}\n{passage}\n{own[3]}"), (4, own[0]), (5, None), (6, ""),
             (1, f"{own[0]} {passage} End")]
     found = {r.doc_id: r for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert set(found) == {3, 4}
+    assert set(found) == {2, 3, 4}
+    # In capitals the passage is one sentence with what follows, so its runs tell where it is.
+    words = rows[1][1].split()
+    assert found[2].text.split() == words[:43] + words[87:] and found[2].removed[0].first_doc_id == 1
     assert found[3].text == f"{own[2]}\n{own[3]}" and found[4].text == ""
     span = found[3].removed[0]
     assert rows[2][1][span.start:span.end].strip() == passage and span.first_doc_id == 1
@@ -172,6 +175,18 @@ def test_short_sentences_count_in_a_repeated_stretch(spark):
     assert [(r.doc_id, r.text) for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [(2, "start ")]
 
 
+def test_a_passage_cut_out_of_sentences_is_found_inside_another(spark):
+    rng = random.Random(3)
+    passage = prose(rng, 60)
+    rows = [(1, f"{prose(rng, 40)} {passage} {prose(rng, 40)}"), (2, f"{prose(rng, 25)} {passage} {prose(rng, 30)}"), (3, f"{passage} " * 2), (4, prose(rng, 200))]
+    found = {r.doc_id: r for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(found) == {2, 3}
+    span = found[2].removed[0]
+    cut = rows[1][1][span.start:span.end]
+    assert len(found[2].removed) == 1 and cut in f"{passage} " and len(cut.split()) >= 30 and span.first_doc_id == 1
+    assert found[2].text == rows[1][1][:span.start] + rows[1][1][span.end:]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{base}/documents.parquet")
